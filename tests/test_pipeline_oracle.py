@@ -1,0 +1,28 @@
+"""Each pipeline job against its DuckDB statement, on the smaller scales."""
+
+import pytest
+
+from ridelake.plans import jobs
+from ridelake.plans.oracle import oracle_query
+from tests.helpers import assert_same_rows, data_dir
+
+PIPELINE_JOBS = [
+    "extract_lookups",
+    "extract_yellow",
+    "extract_green",
+    "extract_fhv",
+    "transform_yellow",
+    "transform_green",
+    "aggregate_yellow",
+    "aggregate_green",
+    "run_yellow_feed",
+    "run_green_feed",
+]
+
+
+@pytest.mark.parametrize("name", PIPELINE_JOBS)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_job_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, folder, oracle_query(name))
