@@ -10,11 +10,13 @@ prune and push down end to end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelake.plans import aggregate, extract, pipeline
+from ridelake.plans import aggregate, extract, pipeline, quality, reports
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.plans.pipeline import FeedInputs
-from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_layer, write_table
+from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_table
+from ridelake.sources.files import file_inventory
 
 
 def _publish_lookups(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
@@ -87,3 +89,330 @@ def run_yellow_feed(spark: SparkSession, folder: str) -> DataFrame:
 def run_green_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Run the green feed end to end through stored tables; return its counts."""
     return pipeline.run_feed(spark, folder, GREEN)
+
+
+# -- shared inputs of the reports -------------------------------------------------
+
+
+def _trips(inputs: FeedInputs) -> DataFrame:
+    """Silver trip rows of both feeds in the common shape."""
+    return reports.common_shape(inputs.silver_trips(YELLOW), YELLOW).unionByName(
+        reports.common_shape(inputs.silver_trips(GREEN), GREEN)
+    )
+
+
+def trips_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Both silver trip tables in one common shape, marked by feed."""
+    return _trips(FeedInputs(spark, folder))
+
+
+def rides_by_feed_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup month for the yellow, green and for-hire feeds."""
+    inputs = FeedInputs(spark, folder)
+    return reports.monthly_rides(_trips(inputs), inputs.fhv_bronze())
+
+
+def market_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's share of all recorded trips per pickup month."""
+    inputs = FeedInputs(spark, folder)
+    return reports.market_share(reports.monthly_rides(_trips(inputs), inputs.fhv_bronze()))
+
+
+def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, fares, tips and takings per feed and pickup month."""
+    return reports.revenue_by_month(_trips(FeedInputs(spark, folder)))
+
+
+def tip_share_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how much riders tip, per feed and payment description."""
+    return reports.tip_share_by_payment(_trips(FeedInputs(spark, folder)))
+
+
+def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup weekday and hour for each feed."""
+    return reports.hourly_demand_profile(_trips(FeedInputs(spark, folder)))
+
+
+def trip_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip durations per feed and season, with a count of negative ones."""
+    return reports.trip_duration_stats(_trips(FeedInputs(spark, folder)))
+
+
+def avg_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Average speed in miles per hour by feed and pickup hour."""
+    return reports.avg_speed_by_hour(_trips(FeedInputs(spark, folder)))
+
+
+def airport_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly yellow airport flat-fare trips and their average total."""
+    return reports.airport_rides(FeedInputs(spark, folder).silver_trips(YELLOW))
+
+
+def peak_share_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each weekday's trips labelled peak, per feed."""
+    return reports.peak_share_by_weekday(_trips(FeedInputs(spark, folder)))
+
+
+def passenger_mix_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips by passenger count per feed and season, with shares."""
+    return reports.passenger_mix_by_season(_trips(FeedInputs(spark, folder)))
+
+
+def rides_by_rate_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and average total per rate description, feed and pickup year."""
+    return reports.rides_by_rate_code(_trips(FeedInputs(spark, folder)))
+
+
+def fare_per_mile_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare paid per mile per feed and pickup year."""
+    return reports.fare_per_mile_by_year(_trips(FeedInputs(spark, folder)))
+
+
+def vendor_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's share of a feed's trips per pickup year."""
+    return reports.vendor_share_by_year(_trips(FeedInputs(spark, folder)))
+
+
+def green_trip_type_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Green street-hail versus dispatched trips per pickup month."""
+    return reports.green_trip_type_by_month(FeedInputs(spark, folder).silver_trips(GREEN))
+
+
+def daily_takings_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup date's takings per feed and its rank within its month."""
+    return reports.daily_takings_rank(_trips(FeedInputs(spark, folder)))
+
+
+def rolling_7day_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily yellow trips with a trailing seven-day total."""
+    inputs = FeedInputs(spark, folder)
+    return reports.rolling_daily_rides(reports.common_shape(inputs.silver_trips(YELLOW), YELLOW), 7)
+
+
+def cross_midnight_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips whose drop-off falls on a later date than the pickup."""
+    return reports.cross_midnight_trips(_trips(FeedInputs(spark, folder)))
+
+
+def longest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 longest silver trips by distance in each feed."""
+    return reports.longest_trips(_trips(FeedInputs(spark, folder)), ["yellow", "green"], 100)
+
+
+def _zone_trips(inputs: FeedInputs) -> DataFrame:
+    return reports.with_zone_ids(inputs.silver_trips(YELLOW))
+
+
+def pickups_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips per pickup zone with the zone's borough and name."""
+    inputs = FeedInputs(spark, folder)
+    return reports.pickups_by_zone(_zone_trips(inputs), inputs.zones(), inputs.small_zones)
+
+
+def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips between each pickup and drop-off zone pair."""
+    return reports.zone_flow_matrix(_zone_trips(FeedInputs(spark, folder)))
+
+
+def borough_daily_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips per pickup date and pickup borough."""
+    inputs = FeedInputs(spark, folder)
+    return reports.borough_daily_rides(_zone_trips(inputs), inputs.zones(), inputs.small_zones)
+
+
+def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest yellow pickup zones of each month."""
+    return reports.top_pickup_zones(_zone_trips(FeedInputs(spark, folder)), 5)
+
+
+def zone_busiest_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """For each yellow pickup zone, the hour with the most trips."""
+    return reports.zone_busiest_hour(_zone_trips(FeedInputs(spark, folder)))
+
+
+def top_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most travelled yellow zone pairs, with zone names."""
+    inputs = FeedInputs(spark, folder)
+    return reports.top_zone_pairs(_zone_trips(inputs), inputs.zones(), inputs.small_zones, 20)
+
+
+def fhv_trips_by_base(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire dispatches per base licence with first and last pickup."""
+    return reports.fhv_trips_by_base(FeedInputs(spark, folder).fhv_bronze())
+
+
+def fhv_top_bases_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest for-hire bases in each month."""
+    return reports.fhv_top_bases_by_month(FeedInputs(spark, folder).fhv_bronze(), 10)
+
+
+def fhv_monthly_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire pickups per month and pickup zone, with shared rides."""
+    inputs = FeedInputs(spark, folder)
+    return reports.fhv_monthly_by_zone(inputs.fhv_bronze(), inputs.zones(), inputs.small_zones)
+
+
+# -- profiling and quality --------------------------------------------------------
+
+
+def count_rows_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each feed at each stage from raw rows to the silver table."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all(
+        [quality.stage_counts(inputs.stages(s), inputs.lookups(s), s.name) for s in (YELLOW, GREEN)]
+    )
+
+
+def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each successive cleaning rule of each feed."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.cleaning_funnel(inputs.bronze(s), s) for s in (YELLOW, GREEN)])
+
+
+def reconcile_bronze_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, how many bronze rows reach each feed's silver table."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.reconcile(inputs.stages(s), s.name) for s in (YELLOW, GREEN)])
+
+
+def count_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze trip rows per vendor code for each feed, before cleaning."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all(
+        [
+            quality.count_by(inputs.bronze(s).select(F.lit(s.name).alias("feed"), F.col(s.vendor).alias("vendor_id")), "feed", "vendor_id")
+            for s in (YELLOW, GREEN)
+        ]
+    )
+
+
+def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of the code columns the cleaning rules inspect."""
+    from ridelake.operators.filters import apply_rules
+    from ridelake.plans.transform import clean_rules
+
+    inputs = FeedInputs(spark, folder)
+    yellow = quality.distinct_values(inputs.bronze(YELLOW), "yellow", {"payment_type": F.col("payment_type")})
+    rules = clean_rules(GREEN)
+    screened = apply_rules(inputs.bronze(GREEN), rules[:3])
+    required = F.coalesce(rules[3].predicate, F.lit(False))
+    codes = {c: F.col(c) for c in ("VendorId", "Trip_type", "Payment_type", "RateCodeID", "Store_and_fwd_flag")}
+    green = quality.distinct_values(screened, "green", codes)
+    ehail = quality.distinct_values(screened.where(required), "green", {"Ehail_fee": F.col("Ehail_fee")})
+    rate_desc = quality.distinct_values(inputs.silver(GREEN), "green", {"RateCodeDesc": F.col("RateCodeDesc")})
+    return reports.union_all([yellow, green, ehail, rate_desc])
+
+
+def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate profile (count, min, quartiles, max) of each bronze feed."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.profile(inputs.bronze(s), s) for s in (YELLOW, GREEN)])
+
+
+def summary_stats_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile (count, min, quartiles, max) of each bronze feed."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.profile(inputs.bronze(s), s, exact=True) for s in (YELLOW, GREEN)])
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """First ``n`` rows of silver yellow by trip_id (NULL last), then payment_type."""
+    silver = FeedInputs(spark, folder).silver(YELLOW)
+    return silver.orderBy(F.col("trip_id").asc_nulls_last(), F.col("payment_type").asc_nulls_last()).limit(n)
+
+
+def source_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct records per source file of every feed."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all(
+        [
+            file_inventory(inputs.raw_feed(s)).select(F.lit(s.name).alias("feed"), "src_file", "rows", "records")
+            for s in (YELLOW, GREEN, FHV)
+        ]
+    )
+
+
+def yellow_positive_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned yellow trips whose total amount is present and positive."""
+    from ridelake.operators.filters import apply_rules
+    from ridelake.plans.transform import clean_rules
+
+    cleaned = apply_rules(FeedInputs(spark, folder).bronze(YELLOW), clean_rules(YELLOW))
+    return cleaned.where(F.col("total_amount").isNotNull() & (F.col("total_amount") > 0))
+
+
+def scan_table_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish bronze yellow, then read it back by storage location."""
+    from ridelake.sources.files import read_path
+
+    storage = Storage.of(spark)
+    location = pipeline.publish_bronze(spark, FeedInputs(spark, folder), YELLOW, storage)
+    return read_path(spark, location, "parquet")
+
+
+def dedupe_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze yellow with repeated deliveries of a record removed."""
+    return FeedInputs(spark, folder).bronze(YELLOW).dropDuplicates(["trip_id"])
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose pickup month differs from their file's month, per feed and lag."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.late_arrivals(inputs.bronze(s), s) for s in (YELLOW, GREEN, FHV)])
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and unparsable raw values per typed column of yellow and for-hire."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.data_quality(inputs.raw_feed(s), s) for s in (YELLOW, FHV)])
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Split bronze yellow into passing and quarantined rows in one write.
+
+    The checked table is partitioned by ``status`` ('passed' or
+    'quarantined'), so one pass stores both sets and each reads back by
+    partition. Returns the quarantined rows with their reason.
+    """
+    storage = Storage.of(spark)
+    tagged = quality.quarantine_tagged(FeedInputs(spark, folder).bronze(YELLOW), YELLOW).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
+    )
+    ensure_namespace(spark, storage, YELLOW.bronze_ns)
+    name = f"{YELLOW.bronze_ns}.yellow_cab_trip_checked"
+    write_table(tagged, name, storage, partition_by=["status"])
+    return read_table(spark, name).where(F.col("status") == "quarantined").select("trip_id", "src_file", "reason")
+
+
+def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes matching no lookup row, and lookup codes no trip uses."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.unmatched_codes(inputs.silver(s), s) for s in (YELLOW, GREEN)])
+
+
+def duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze trips with drop-off before pickup or lasting over a day."""
+    inputs = FeedInputs(spark, folder)
+    return reports.union_all([quality.duration_anomalies(inputs.bronze(s), s) for s in (YELLOW, GREEN)])
+
+
+def gps_missing_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of bronze yellow trips without a pickup position, per vendor."""
+    return quality.gps_missing_by_vendor(FeedInputs(spark, folder).bronze(YELLOW))
+
+
+def publish_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver yellow partitioned by pickup year and month.
+
+    Rows are rebalanced on the partition columns before writing so each
+    partition gets a few well-sized files; AQE splits a month that is much
+    bigger than the rest instead of giving it to one task.
+    """
+    storage = Storage.of(spark)
+    silver = FeedInputs(spark, folder).silver(YELLOW).withColumns(
+        {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
+    )
+    ensure_namespace(spark, storage, YELLOW.silver_ns)
+    name = f"{YELLOW.silver_ns}.yellow_cab_trips_by_month"
+    write_table(silver.hint("rebalance", "pickup_year", "pickup_month"), name, storage, ["pickup_year", "pickup_month"])
+    return read_table(spark, name).select(*silver.columns)
