@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.calendar import month_text
+from ridelake.functions.casting import normalize_base, to_int
+from ridelake.operators import sampling, sketches
 from ridelake.plans import aggregate, extract, pipeline, quality, reports
+from ridelake.plans.extract import to_bronze
+from ridelake.streaming import feeds as feeds_stream
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.plans.pipeline import FeedInputs
 from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_table
@@ -416,3 +421,95 @@ def publish_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     name = f"{YELLOW.silver_ns}.yellow_cab_trips_by_month"
     write_table(silver.hint("rebalance", "pickup_year", "pickup_month"), name, storage, ["pickup_year", "pickup_month"])
     return read_table(spark, name).select(*silver.columns)
+
+# -- approximate and sampled reports ------------------------------------------------
+
+
+def approx_distinct_bases(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct for-hire bases dispatching per pickup month."""
+    fhv = FeedInputs(spark, folder).fhv_bronze().where(F.col("pickup_datetime").isNotNull())
+    return sketches.approx_distinct(
+        fhv, [month_text("pickup_datetime").alias("month")], normalize_base("dispatching_base_num"), "bases"
+    )
+
+
+def approx_daily_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct yellow records and exact rows per pickup date."""
+    bronze = FeedInputs(spark, folder).bronze(YELLOW).where(F.col("pickup_datetime").isNotNull())
+    return bronze.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", sketches.HLL_LG_K)).alias("records"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def heavy_hitter_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones holding at least 1% of all yellow rows."""
+    raw = FeedInputs(spark, folder).raw_feed(YELLOW)
+    return sketches.heavy_hitters(raw, to_int(F.col("pickup_location_id")), "location_id", 0.01)
+
+
+def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of totals per feed and month."""
+    trips = _trips(FeedInputs(spark, folder)).where(F.col("pickup_at").isNotNull())
+    return sketches.approx_quantiles(
+        trips, ["feed", month_text("pickup_at").alias("month")], "total_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    )
+
+
+def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A seeded 1% sample of silver yellow trips, drawn within each season."""
+    trips = FeedInputs(spark, folder).silver_trips(YELLOW)
+    seasons = {"Summer": fraction, "Winter": fraction, None: fraction}
+    return sampling.stratified_sample(trips, "season", seasons, seed)
+
+
+# -- streaming jobs ---------------------------------------------------------------
+
+
+def _feed_file(spec: FeedSpec) -> str:
+    return f"{spec.raw_table}.parquet"
+
+
+def stream_ingest_yellow(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest yellow files as they arrive into bronze, typed as the batch extract."""
+    return feeds_stream.ingest(spark, folder, _feed_file(YELLOW), YELLOW, Storage.of(spark))
+
+
+def stream_dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest yellow files as a stream, keeping the first copy of each record."""
+    return feeds_stream.ingest(spark, folder, _feed_file(YELLOW), YELLOW, Storage.of(spark), dedupe_key="trip_id")
+
+
+def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of yellow pickups per one-hour window."""
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        return to_bronze(raw, YELLOW).where(F.col("pickup_datetime").isNotNull())
+
+    counts = feeds_stream.running_counts(
+        spark, folder, _feed_file(YELLOW), "yellow_hourly", prepare,
+        [F.window("pickup_datetime", "1 hour").alias("w")], "rides", Storage.of(spark),
+    )
+    return counts.select(F.col("w.start").alias("window_start"), "rides")
+
+
+def stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of yellow pickups per pickup zone, no cleaning applied."""
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        return raw.select(to_int(F.col("pickup_location_id")).alias("location_id"))
+
+    return feeds_stream.running_counts(
+        spark, folder, _feed_file(YELLOW), "yellow_zones", prepare, [F.col("location_id")], "rides", Storage.of(spark)
+    )
+
+
+def stream_fhv_base_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of for-hire dispatches per normalised base."""
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        return raw.select(normalize_base(F.col("dispatching_base_num")).alias("base"))
+
+    return feeds_stream.running_counts(
+        spark, folder, _feed_file(FHV), "fhv_bases", prepare, [F.col("base")], "trips", Storage.of(spark)
+    )
