@@ -513,3 +513,19 @@ def stream_fhv_base_counts(spark: SparkSession, folder: str) -> DataFrame:
     return feeds_stream.running_counts(
         spark, folder, _feed_file(FHV), "fhv_bases", prepare, [F.col("base")], "trips", Storage.of(spark)
     )
+
+
+# -- graph, models and forecasts ------------------------------------------------------
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank yellow zones by the stationary share of trips flowing into them."""
+    from ridelake.operators.graph import pagerank
+
+    trips = reports.with_zone_ids(FeedInputs(spark, folder).silver_trips(YELLOW))
+    edges = (
+        trips.where(F.col("pu_zone").isNotNull() & F.col("do_zone").isNotNull())
+        .groupBy(F.col("pu_zone").alias("src"), F.col("do_zone").alias("dst"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    )
+    return pagerank(edges).select(F.col("node").alias("location_id"), "rank")
