@@ -33,27 +33,45 @@ def rides_in_year(silver: DataFrame, spec: FeedSpec, year: int | None = None) ->
     return silver.where(year_range(spec.pickup, year)).agg(F.count(F.lit(1)).alias("rides"))
 
 
+def _report_rows(sets: DataFrame, rows: list) -> DataFrame:
+    """Turn each aggregated row into zero or more (report, label, rides) rows."""
+    tagged = F.filter(F.array(*rows), lambda r: r.isNotNull())
+    return sets.select(F.explode(tagged).alias("r")).select("r.report", "r.label", "r.rides")
+
+
+def _row(cond, report: str, label, rides) -> object:
+    return F.when(
+        cond,
+        F.struct(
+            F.lit(report).alias("report"),
+            label.cast("string").alias("label"),
+            rides.cast("long").alias("rides"),
+        ),
+    )
+
+
 def yellow_ride_counts(silver: DataFrame, spec: FeedSpec, year: int | None = None) -> DataFrame:
-    """Season, pickup weekday and report-year ride counts of a yellow silver table."""
+    """Season, pickup weekday and report-year ride counts of a yellow silver table.
+
+    One grouping-sets aggregation (season, weekday, grand total) reads the
+    silver rows once; every report row is projected from its output.
+    """
     year = spec.report_year if year is None else year
     base = silver.select("season", "pick_up_of_the_week", _in_year(spec, year).alias("in_year"))
-    sets = base.groupingSets([["season"], ["pick_up_of_the_week"]], "season", "pick_up_of_the_week").agg(
+    sets = base.groupingSets([["season"], ["pick_up_of_the_week"], []], "season", "pick_up_of_the_week").agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(F.col("in_year")).alias("year_rides"),
         F.grouping_id().alias("gid"),
     )
-    by_season = sets.where(F.col("gid") == 1).select(
-        F.lit("season").alias("report"), F.col("season").alias("label"), "rides"
+    gid = F.col("gid")
+    return _report_rows(
+        sets,
+        [
+            _row(gid == 1, "season", F.col("season"), F.col("rides")),
+            _row(gid == 2, "weekday", F.col("pick_up_of_the_week"), F.col("rides")),
+            _row(gid == 3, "year", F.lit(str(year)), F.col("year_rides")),
+        ],
     )
-    by_weekday = sets.where(F.col("gid") == 2).select(
-        F.lit("weekday").alias("report"), F.col("pick_up_of_the_week").alias("label"), "rides"
-    )
-    in_year = sets.where(F.col("gid") == 1).agg(
-        F.lit("year").alias("report"),
-        F.lit(str(year)).alias("label"),
-        F.coalesce(F.sum("year_rides"), F.lit(0)).cast("long").alias("rides"),
-    )
-    return by_season.unionByName(by_weekday).unionByName(in_year)
 
 
 def green_ride_counts(silver: DataFrame, spec: FeedSpec, year: int | None = None) -> DataFrame:
@@ -66,28 +84,22 @@ def green_ride_counts(silver: DataFrame, spec: FeedSpec, year: int | None = None
         known.alias("known"),
         (known & _in_year(spec, year)).alias("in_year"),
     )
-    sets = base.groupingSets([["season"], ["pickup_year"]], "season", "pickup_year").agg(
+    sets = base.groupingSets([["season"], ["pickup_year"], []], "season", "pickup_year").agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(F.col("known")).alias("known_rides"),
         F.count_if(F.col("in_year")).alias("year_rides"),
         F.grouping_id().alias("gid"),
     )
-    season_sets = sets.where(F.col("gid") == 1)
-    by_season = season_sets.select(F.lit("season").alias("report"), F.col("season").alias("label"), "rides")
-    known_season = season_sets.where(F.col("season").isNotNull()).select(
-        F.lit("known_season").alias("report"), F.col("season").alias("label"), "rides"
-    )
-    years = sets.where((F.col("gid") == 2) & (F.col("known_rides") > 0)).select(
-        F.lit("year_present").alias("report"),
-        F.col("pickup_year").cast("string").alias("label"),
-        F.col("known_rides").alias("rides"),
-    )
-    in_year = season_sets.agg(
-        F.lit("year").alias("report"),
-        F.lit(str(year)).alias("label"),
-        F.coalesce(F.sum("year_rides"), F.lit(0)).cast("long").alias("rides"),
+    gid = F.col("gid")
+    return _report_rows(
+        sets,
+        [
+            _row(gid == 1, "season", F.col("season"), F.col("rides")),
+            _row((gid == 1) & F.col("season").isNotNull(), "known_season", F.col("season"), F.col("rides")),
+            _row((gid == 2) & (F.col("known_rides") > 0), "year_present", F.col("pickup_year"), F.col("known_rides")),
+            _row(gid == 3, "year", F.lit(str(year)), F.col("year_rides")),
+        ],
     )
-    return by_season.unionByName(known_season).unionByName(years).unionByName(in_year)
 
 
 def ride_counts(silver: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -529,3 +529,106 @@ def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
     return pagerank(edges).select(F.col("node").alias("location_id"), "rank")
+
+
+def _model_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedInputs(spark, folder).silver_trips(YELLOW).where(F.col("trip_id").isNotNull())
+
+
+_TEST_START = "2019-01-01 00:00:00"
+_TEST_END = "2020-01-01 00:00:00"
+
+
+def _split(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
+    start = F.lit(_TEST_START).cast("timestamp_ntz")
+    end = F.lit(_TEST_END).cast("timestamp_ntz")
+    return df.where(F.col(ts) < start), df.where((F.col(ts) >= start) & (F.col(ts) < end))
+
+
+def fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict a yellow trip's total from distance, duration, time and codes.
+
+    Trained on trips picked up before 2019 and scored on 2019 trips.
+    """
+    from ridelake.operators.models import fit_predict_regression
+
+    minutes = reports.duration_minutes("pickup_datetime", "dropoff_datetime")
+    trips = (
+        _model_trips(spark, folder)
+        .where((F.col("total_amount") > 0) & (F.col("total_amount") < 1000))
+        .where(F.col("trip_distance").isNotNull() & F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull())
+        .withColumn("duration", minutes)
+        .where((F.col("duration") >= 0) & (F.col("duration") <= 360))
+        .withColumns(
+            {
+                "rate": F.col("rate_code").cast("string"),
+                "vendor": F.col("vendor_id").cast("string"),
+                "zone": F.coalesce(F.col("pickup_location_id"), F.lit("none")),
+                "hour": F.col("hour_of_day").cast("double"),
+            }
+        )
+    )
+    train, test = _split(trips, "pickup_datetime")
+    scored = fit_predict_regression(
+        train, test, ["trip_distance", "duration", "hour"], ["rate", "vendor", "pick_up_of_the_week", "zone"], "total_amount"
+    )
+    return scored.select("trip_id", F.col("total_amount").alias("actual"), F.col("prediction").alias("predicted"))
+
+
+def tip_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict whether a yellow trip is tipped; trained before 2019, scored on 2019."""
+    from ridelake.operators.models import fit_predict_classifier
+
+    trips = (
+        _model_trips(spark, folder)
+        .where(F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull() & F.col("pickup_datetime").isNotNull())
+        .withColumns(
+            {
+                "tipped": F.col("tip_amount") > 0,
+                "label": (F.col("tip_amount") > 0).cast("double"),
+                "payment": F.upper(F.coalesce(F.col("payment_type"), F.lit("none"))),
+                "vendor": F.col("vendor_id").cast("string"),
+                "distance": F.coalesce(F.col("trip_distance"), F.lit(0.0)),
+                "hour": F.col("hour_of_day").cast("double"),
+            }
+        )
+    )
+    train, test = _split(trips, "pickup_datetime")
+    scored = fit_predict_classifier(train, test, ["fare_amount", "distance", "hour"], ["payment", "vendor", "pick_up_of_the_week"], "label")
+    return scored.select("trip_id", "tipped", F.col("p1").alias("probability"))
+
+
+def demand_forecast(spark: SparkSession, folder: str, weeks: int = 8) -> DataFrame:
+    """Forecast hourly yellow pickups per borough for the last well-filled month.
+
+    The month forecast is the latest pickup month holding at least 1% of the
+    trips; every earlier hour is history. Each borough and hour of that month
+    is predicted from the same weekday and hour in the weeks before it.
+    """
+    from ridelake.operators.models import seasonal_median_forecast
+
+    inputs = FeedInputs(spark, folder)
+    trips = reports.with_zone_ids(inputs.silver_trips(YELLOW)).where(F.col("pickup_datetime").isNotNull())
+    zones = inputs.zones().select(F.col("LocationID").alias("pu_zone"), F.col("Borough").alias("borough"))
+    zones = F.broadcast(zones) if inputs.small_zones else zones
+    hourly = (
+        trips.join(zones, "pu_zone", "left")
+        .groupBy("borough", F.date_trunc("hour", "pickup_datetime").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    monthly = hourly.groupBy(F.date_trunc("month", "hour_start").alias("m")).agg(F.sum("n").alias("n"))
+    total = hourly.agg(F.sum("n")).scalar()
+    month_start = monthly.where(F.col("n") >= F.lit(0.01) * total).agg(F.max("m")).scalar()
+    month_end = F.add_months(month_start, 1).cast("timestamp_ntz")
+    history_start = month_start - F.expr(f"INTERVAL {weeks * 7} DAYS")
+    boroughs = hourly.where(F.col("hour_start") < month_start).select("borough").distinct()
+    target = boroughs.select(
+        "borough",
+        F.explode(F.sequence(month_start, month_end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
+    )
+    actual = target.join(hourly, ["borough", "hour_start"], "left").select(
+        "borough", "hour_start", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("actual")
+    )
+    history = hourly.where(F.col("hour_start") < month_start)
+    forecast = seasonal_median_forecast(history, ["borough"], actual, history_start, month_start, weeks)
+    return forecast.select("borough", "hour_start", F.col("predicted").cast("double").alias("predicted"), "actual")

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators.joins import is_small
+from ridelake.operators.joins import all_small, is_small
 from ridelake.plans import aggregate, extract, transform
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_layer, write_table
@@ -44,7 +44,7 @@ class FeedInputs:
     @cached_property
     def small_lookups(self) -> bool:
         """Checked once: both lookups are small enough to broadcast."""
-        return is_small(self.raw.table("payment_types")) and is_small(self.raw.table("rate_codes"))
+        return all_small([self.raw.table("payment_types"), self.raw.table("rate_codes")])
 
     @cached_property
     def small_zones(self) -> bool:
