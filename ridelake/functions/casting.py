@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, NumericType, StringType, TimestampNTZType
 
 # Optional sign and digits, then an optional fraction that is dropped.
 INT_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
@@ -39,6 +39,9 @@ def to_int(c: Column | str, source_type: DataType | None = None) -> Column:
     Columns that are already numeric are converted with ``try_cast``.
     """
     c = _col(c)
+    if isinstance(source_type, IntegerType):
+        # Already typed: no cast, so range filters still reach the Parquet scan.
+        return c
     if source_type is not None and not isinstance(source_type, StringType):
         return c.try_cast("int")
     digits = F.regexp_extract(c, INT_TEXT, 1)
@@ -48,6 +51,8 @@ def to_int(c: Column | str, source_type: DataType | None = None) -> Column:
 def to_double(c: Column | str, source_type: DataType | None = None) -> Column:
     """Double from plain decimal text; any other text is NULL."""
     c = _col(c)
+    if isinstance(source_type, DoubleType):
+        return c
     if source_type is not None and isinstance(source_type, NumericType):
         return c.try_cast("double")
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
@@ -60,6 +65,8 @@ def to_timestamp(c: Column | str, source_type: DataType | None = None) -> Column
     zone. Other layouts and impossible dates are NULL.
     """
     c = _col(c)
+    if isinstance(source_type, TimestampNTZType):
+        return c
     if source_type is not None and not isinstance(source_type, StringType):
         return c.try_cast("timestamp_ntz")
     text = F.regexp_replace(c, "T", " ")

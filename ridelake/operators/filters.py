@@ -62,10 +62,17 @@ def passes_all(rules: list[Rule]) -> Column:
 
 
 def apply_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Keep rows passing every rule, as one combined filter."""
+    """Keep rows passing every rule.
+
+    A filter drops rows whose predicate is NULL, so the plain conjunction is
+    enough here; Catalyst splits it and pushes each comparison to the scan.
+    """
     if not rules:
         return df
-    return df.where(passes_all(rules))
+    cond = rules[0].predicate
+    for r in rules[1:]:
+        cond = cond & r.predicate
+    return df.where(cond)
 
 
 def first_failed_rule(rules: list[Rule]) -> Column:
