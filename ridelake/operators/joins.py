@@ -1,9 +1,12 @@
 """Lookup joins.
 
 Lookups (payment types, rate codes, zones) are tiny and do not grow with the
-trip feeds, but a lookup is only broadcast after a bounded row count has
-proven it small; beyond the bound the join is left to the planner, which
-shuffles both sides (and AQE may still switch strategy at run time).
+trip feeds. A broadcast is hinted only where the size is proven: by the
+caller (``small=True``), by a bounded row count (``is_small``), or because
+the side is a subset of a lookup's keys. Otherwise the planner decides from
+its own size estimate - a file-backed lookup below
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a bigger one is
+shuffle-joined - and AQE re-checks with run-time sizes.
 """
 
 from __future__ import annotations
@@ -37,11 +40,9 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def lookup(df: DataFrame, dim: DataFrame, condition: Column, small: bool | None = None) -> DataFrame:
     """Left join to a lookup: every row stays, one row per matching lookup row.
 
-    ``small`` says whether the lookup's size is already known to be bounded;
-    when None it is checked here.
+    ``small=True`` hints a broadcast of a lookup proven small; otherwise
+    the planner chooses the join strategy.
     """
-    if small is None:
-        small = is_small(dim)
     side = F.broadcast(dim) if small else dim
     return df.join(side, condition, "left")
 
@@ -70,8 +71,6 @@ def full_lookup(
     subset of the lookup's keys, so broadcasting them is bounded by the
     lookup size. With ``keep_unused=False`` it is a plain left join.
     """
-    if small is None:
-        small = is_small(dim)
     side = F.broadcast(dim) if small else dim
     probe = "_trip_key"
     joined = trips.withColumn(probe, trip_key).join(side, F.col(probe) == F.col(dim_key), "left")

@@ -9,11 +9,8 @@ result.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators.joins import all_small, is_small
 from ridelake.plans import aggregate, extract, transform
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_layer, write_table
@@ -33,22 +30,19 @@ class FeedInputs:
         return self.raw.table(name)
 
     def raw_feed(self, spec: FeedSpec) -> DataFrame:
-        return self.raw.table(spec.raw_table)
+        return self.raw.feed(spec.raw_table)
 
     def bronze(self, spec: FeedSpec) -> DataFrame:
-        return extract.to_bronze(self.raw.table(spec.raw_table), spec)
+        return extract.to_bronze(self.raw.feed(spec.raw_table), spec)
 
     def lookups(self, spec: FeedSpec) -> extract.Lookups:
         return extract.bronze_lookups(self.raw.table("payment_types"), self.raw.table("rate_codes"), spec)
 
-    @cached_property
-    def small_lookups(self) -> bool:
-        """Checked once: both lookups are small enough to broadcast."""
-        return all_small([self.raw.table("payment_types"), self.raw.table("rate_codes")])
-
-    @cached_property
-    def small_zones(self) -> bool:
-        return is_small(self.raw.table("taxi_zones"))
+    # Landed lookups are files, so the planner sees their size and broadcasts
+    # them under its threshold; no explicit hint or counting job is needed.
+    # Set these to True only for lookups whose size has been proven small.
+    small_lookups: bool | None = None
+    small_zones: bool | None = None
 
     def zones(self) -> DataFrame:
         return extract.typed_zones(self.raw.table("taxi_zones"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.calendar import add_calendar
 from ridelake.functions.casting import to_int
 from ridelake.operators.filters import Rule, all_present, apply_rules, in_range, passes_all
-from ridelake.operators.joins import full_lookup, is_small
+from ridelake.operators.joins import full_lookup
 from ridelake.plans.extract import Lookups
 from ridelake.plans.feeds import FeedSpec
 
@@ -56,7 +56,7 @@ def payment_key(spec: FeedSpec) -> Column:
     return to_int(F.col(spec.payment_key))
 
 
-def _rate_joined(cleaned: DataFrame, lookups: Lookups, spec: FeedSpec, small: bool) -> DataFrame:
+def _rate_joined(cleaned: DataFrame, lookups: Lookups, spec: FeedSpec, small: bool | None) -> DataFrame:
     rk, rd = lookups.rate_cols
     rate = lookups.rate.select(F.col(rk).alias(_RATE_KEY), F.col(rd).alias(spec.rate_lookup_desc))
     side = F.broadcast(rate) if small else rate
@@ -84,11 +84,12 @@ def refine(
     ``keep_unused_codes=False`` leaves out the lookup-only payment rows (a
     left join instead of a full one) - exactly the silver rows that are
     trips. ``enforce_amount`` adds the 0 < total < 1000 rule to a feed that
-    does not apply it. Lookups are broadcast after a bounded size check
-    unless ``small_lookups`` already says they are small.
+    does not apply it. ``small_lookups=True`` hints a broadcast of lookups
+    whose size the caller has proven small; otherwise the planner decides
+    from its size estimate (a file-backed lookup under
+    ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is
+    shuffle-joined, and AQE re-checks at run time).
     """
-    if small_lookups is None:
-        small_lookups = is_small(lookups.rate) and is_small(lookups.payment)
     rules = clean_rules(spec)
     if enforce_amount and spec.amount is None:
         rules.insert(2, Rule("amount", in_range(spec.total, 0, 1000, closed=False)))
@@ -126,8 +127,6 @@ def annotate_stages(bronze: DataFrame, lookups: Lookups, spec: FeedSpec, small_l
     without materialising the joins. Rate multiplicities are aggregated from
     the lookup, so the broadcast side is at most the lookup's size.
     """
-    if small_lookups is None:
-        small_lookups = is_small(lookups.rate) and is_small(lookups.payment)
     rk, _ = lookups.rate_cols
     mult = lookups.rate.where(F.col(rk).isNotNull()).groupBy(F.col(rk).alias(_RATE_KEY)).agg(
         F.count(F.lit(1)).alias("_rate_n")

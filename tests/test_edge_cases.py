@@ -62,7 +62,9 @@ def test_sanitize_names(spark):
 def test_full_lookup_equals_full_outer_join(spark):
     trips = spark.createDataFrame([(1, "1"), (2, "01"), (3, "9"), (4, "abc"), (5, None)], "trip_id int, payment_type string")
     dim = spark.createDataFrame([(1, "card"), (2, "cash")], "_k int, payment_desc string")
-    out = full_lookup(trips, dim, to_int(F.col("payment_type")), "_k", "payment_type", ["payment_type", "trip_id", "payment_desc"])
+    out = full_lookup(
+        trips, dim, to_int(F.col("payment_type")), "_k", "payment_type", ["payment_type", "trip_id", "payment_desc"], small=True
+    )
     got = [(r.payment_type, r.trip_id, r.payment_desc) for r in out.collect()]
     assert len(got) == 6
     assert sorted(got, key=str) == sorted(
