@@ -126,3 +126,17 @@ def lookup_rows(lookups: Lookups, feed: str) -> DataFrame:
         F.col(rk).alias("code"), F.col(rd).alias("description"),
     )
     return pay.unionByName(rate)
+
+
+def bronze_from_csv(spark, path: str, spec: FeedSpec, check_headers: bool = False) -> DataFrame:
+    """Type a feed landed as headered CSV files into its bronze shape.
+
+    Every field is read as text (no inference pass over the data) and typed
+    by the feed's rules; ``trip_id`` becomes a bigint. Files are mapped to
+    the header by position unless ``check_headers`` asks Spark to verify each
+    file's header against the first one.
+    """
+    from ridelake.sources.files import read_csv
+
+    raw = read_csv(spark, path, check_headers=check_headers)
+    return to_bronze(raw, spec).withColumn("trip_id", F.col("trip_id").try_cast("bigint"))
