@@ -5,8 +5,10 @@ columns and letter codes in numeric ones. Spark's ANSI casts raise on such
 values; the functions here instead turn anything that is not a clean value
 into NULL, so a bad field never stops a load and never drops its row.
 
-All of them are built-in expressions (regular expressions plus ``try_cast``),
-so they stay inside whole-stage code generation.
+All of them are built-in expressions (character maps, one regular
+expression and ``try_cast``), so they stay inside whole-stage code
+generation. Typing is most of the CPU cost of loading a feed, so the checks
+avoid regular expressions where a character map says the same thing.
 """
 
 from __future__ import annotations
@@ -17,10 +19,13 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, NumericType, St
 
 # Optional sign and digits, then an optional fraction that is dropped.
 INT_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
-# Plain decimal text: no exponent, no NaN or Infinity words.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-# Date and time with a space or a 'T' between them, whole seconds.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Characters plain decimal text may hold: digits, sign, point, white space.
+# Anything else (exponents, NaN, Infinity, hex, type suffixes) is rejected
+# before the cast; the cast itself rejects a bad arrangement such as '1.2.3'.
+DECIMAL_CHARS = "0123456789.+- \t\n\r\f"
+# Date and time with a space or a 'T' between them, whole seconds, written
+# with every digit replaced by '0'.
+TIMESTAMP_SHAPES = ("0000-00-00 00:00:00", "0000-00-00T00:00:00")
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +60,8 @@ def to_double(c: Column | str, source_type: DataType | None = None) -> Column:
         return c
     if source_type is not None and isinstance(source_type, NumericType):
         return c.try_cast("double")
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    only_decimal_chars = F.length(F.translate(c, DECIMAL_CHARS, "")) == 0
+    return F.when(only_decimal_chars, c.try_cast("double"))
 
 
 def to_timestamp(c: Column | str, source_type: DataType | None = None) -> Column:
@@ -69,8 +75,9 @@ def to_timestamp(c: Column | str, source_type: DataType | None = None) -> Column
         return c
     if source_type is not None and not isinstance(source_type, StringType):
         return c.try_cast("timestamp_ntz")
-    text = F.regexp_replace(c, "T", " ")
-    return F.when(c.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    shape = F.translate(c, "0123456789", "0000000000")
+    text = F.translate(c, "T", " ")
+    return F.when(shape.isin(*TIMESTAMP_SHAPES), text.try_cast("timestamp_ntz"))
 
 
 def to_text(c: Column | str) -> Column:
