@@ -27,6 +27,16 @@ def rides_by_season(silver: DataFrame, known: bool = False) -> DataFrame:
     return silver.groupBy("season").count()
 
 
+def rides_by_weekday(silver: DataFrame) -> DataFrame:
+    """Rows per pickup weekday; NULL (lookup-only rows, missing pickups) is a group."""
+    return silver.groupBy("pick_up_of_the_week").count()
+
+
+def years_present(silver: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Distinct pickup years after removing non-trip rows; may include NULL."""
+    return silver.dropna(how="any", subset=["season"]).select(F.year(spec.pickup).alias("year")).distinct()
+
+
 def rides_in_year(silver: DataFrame, spec: FeedSpec, year: int | None = None) -> DataFrame:
     """Number of rows picked up in one calendar year (one row, 0 if none)."""
     year = spec.report_year if year is None else year

@@ -4,6 +4,7 @@ from ridelake.sources.catalog import (
     Storage,
     read_table,
     replace_table,
+    sql,
     write_layer,
     write_table,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "read_path",
     "read_table",
     "replace_table",
+    "sql",
     "write_layer",
     "write_table",
 ]

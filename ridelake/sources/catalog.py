@@ -91,3 +91,15 @@ def write_layer(
 def read_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     """Read a published table by its qualified name."""
     return spark.read.table(qualified_name)
+
+
+def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL over stored tables and the given DataFrames.
+
+    Each keyword names a temporary view of its DataFrame. A view keeps the
+    plan it was given: filtering the DataFrame afterwards does not change
+    what the view returns.
+    """
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
