@@ -29,22 +29,9 @@ class RawTables:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
     def feed(self, name: str) -> DataFrame:
-        """A trip feed: like ``table``, spread over the cores when it has few splits."""
-        return spread(self.table(name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than that.
-
-    A landed file written as one Parquet row group cannot be split, so its
-    typing would run in a single task. Large inputs already have many more
-    splits than cores and are returned unchanged (no shuffle is added).
-    Column pruning still reaches the scan below the round-robin exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+        """A trip feed. Its splits come from the files as landed: on a cluster
+        there are far more splits than cores, so no repartition is added."""
+        return self.table(name)
 
 
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
