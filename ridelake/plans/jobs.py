@@ -611,12 +611,16 @@ def demand_forecast(spark: SparkSession, folder: str, weeks: int = 8) -> DataFra
     trips = reports.with_zone_ids(inputs.silver_trips(YELLOW)).where(F.col("pickup_datetime").isNotNull())
     zones = inputs.zones().select(F.col("LocationID").alias("pu_zone"), F.col("Borough").alias("borough"))
     zones = F.broadcast(zones) if inputs.small_zones else zones
+    ts = F.col("pickup_datetime")
+    hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     hourly = (
         trips.join(zones, "pu_zone", "left")
-        .groupBy("borough", F.date_trunc("hour", "pickup_datetime").alias("hour_start"))
+        .groupBy("borough", hour_start.alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    monthly = hourly.groupBy(F.date_trunc("month", "hour_start").alias("m")).agg(F.sum("n").alias("n"))
+    h = F.col("hour_start")
+    month_of = F.make_timestamp_ntz(F.year(h), F.month(h), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    monthly = hourly.groupBy(month_of.alias("m")).agg(F.sum("n").alias("n"))
     total = hourly.agg(F.sum("n")).scalar()
     month_start = monthly.where(F.col("n") >= F.lit(0.01) * total).agg(F.max("m")).scalar()
     month_end = F.add_months(month_start, 1).cast("timestamp_ntz")
