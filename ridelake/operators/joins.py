@@ -23,15 +23,6 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def all_small(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when the frames together have at most ``max_rows`` rows (one job)."""
-    ones = [f.select(F.lit(1).alias("one")) for f in frames]
-    both = ones[0]
-    for o in ones[1:]:
-        both = both.unionByName(o)
-    return is_small(both, max_rows)
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if is_small(df, max_rows) else df

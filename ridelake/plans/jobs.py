@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from ridelake.functions.calendar import month_text
 from ridelake.functions.casting import normalize_base, to_int
 from ridelake.operators import sampling, sketches
+from ridelake.operators.filters import apply_rules
+from ridelake.operators.graph import pagerank
+from ridelake.operators.models import fit_predict_classifier, fit_predict_regression, seasonal_median_forecast
 from ridelake.plans import aggregate, extract, pipeline, quality, reports
 from ridelake.plans.extract import to_bronze
+from ridelake.plans.transform import clean_rules
 from ridelake.streaming import feeds as feeds_stream
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.plans.pipeline import FeedInputs
 from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_table
-from ridelake.sources.files import file_inventory
+from ridelake.sources.files import file_inventory, read_path
 
 
 def _publish_lookups(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
@@ -293,9 +297,6 @@ def count_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of the code columns the cleaning rules inspect."""
-    from ridelake.operators.filters import apply_rules
-    from ridelake.plans.transform import clean_rules
-
     inputs = FeedInputs(spark, folder)
     yellow = quality.distinct_values(inputs.bronze(YELLOW), "yellow", {"payment_type": F.col("payment_type")})
     rules = clean_rules(GREEN)
@@ -339,17 +340,12 @@ def source_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def yellow_positive_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned yellow trips whose total amount is present and positive."""
-    from ridelake.operators.filters import apply_rules
-    from ridelake.plans.transform import clean_rules
-
     cleaned = apply_rules(FeedInputs(spark, folder).bronze(YELLOW), clean_rules(YELLOW))
     return cleaned.where(F.col("total_amount").isNotNull() & (F.col("total_amount") > 0))
 
 
 def scan_table_path(spark: SparkSession, folder: str) -> DataFrame:
     """Publish bronze yellow, then read it back by storage location."""
-    from ridelake.sources.files import read_path
-
     storage = Storage.of(spark)
     location = pipeline.publish_bronze(spark, FeedInputs(spark, folder), YELLOW, storage)
     return read_path(spark, location, "parquet")
@@ -482,7 +478,6 @@ def stream_dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of yellow pickups per one-hour window."""
-
     def prepare(raw: DataFrame) -> DataFrame:
         return to_bronze(raw, YELLOW).where(F.col("pickup_datetime").isNotNull())
 
@@ -495,7 +490,6 @@ def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of yellow pickups per pickup zone, no cleaning applied."""
-
     def prepare(raw: DataFrame) -> DataFrame:
         return raw.select(to_int(F.col("pickup_location_id")).alias("location_id"))
 
@@ -506,7 +500,6 @@ def stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fhv_base_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of for-hire dispatches per normalised base."""
-
     def prepare(raw: DataFrame) -> DataFrame:
         return raw.select(normalize_base(F.col("dispatching_base_num")).alias("base"))
 
@@ -520,8 +513,6 @@ def stream_fhv_base_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank yellow zones by the stationary share of trips flowing into them."""
-    from ridelake.operators.graph import pagerank
-
     trips = reports.with_zone_ids(FeedInputs(spark, folder).silver_trips(YELLOW))
     edges = (
         trips.where(F.col("pu_zone").isNotNull() & F.col("do_zone").isNotNull())
@@ -550,8 +541,6 @@ def fare_model(spark: SparkSession, folder: str) -> DataFrame:
 
     Trained on trips picked up before 2019 and scored on 2019 trips.
     """
-    from ridelake.operators.models import fit_predict_regression
-
     minutes = reports.duration_minutes("pickup_datetime", "dropoff_datetime")
     trips = (
         _model_trips(spark, folder)
@@ -577,8 +566,6 @@ def fare_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def tip_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predict whether a yellow trip is tipped; trained before 2019, scored on 2019."""
-    from ridelake.operators.models import fit_predict_classifier
-
     trips = (
         _model_trips(spark, folder)
         .where(F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull() & F.col("pickup_datetime").isNotNull())
@@ -605,8 +592,6 @@ def demand_forecast(spark: SparkSession, folder: str, weeks: int = 8) -> DataFra
     trips; every earlier hour is history. Each borough and hour of that month
     is predicted from the same weekday and hour in the weeks before it.
     """
-    from ridelake.operators.models import seasonal_median_forecast
-
     inputs = FeedInputs(spark, folder)
     trips = reports.with_zone_ids(inputs.silver_trips(YELLOW)).where(F.col("pickup_datetime").isNotNull())
     zones = inputs.zones().select(F.col("LocationID").alias("pu_zone"), F.col("Borough").alias("borough"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.casting import blank_to_null
 from ridelake.operators.filters import first_failed_rule
 from ridelake.plans.extract import Lookups, typed
 from ridelake.plans.feeds import KEEP, TEXT, FeedSpec
@@ -237,10 +236,6 @@ def unmatched_codes(silver: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def text_nulls(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: blank_to_null(F.col(c)) for c in cols})
-
-
 __all__ = [
     "cleaning_funnel",
     "count_by",

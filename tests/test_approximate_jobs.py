@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from ridelake.plans import jobs
 from ridelake.plans.oracle import assemble
