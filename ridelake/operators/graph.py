@@ -23,18 +23,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (configured or f"{Storage.of(spark).root}/_checkpoints").rstrip("/")
 
 
-def _step(ranks: DataFrame, trans: DataFrame, n: int, damping: float) -> DataFrame:
-    dangling = ranks.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+def _step(ranks: DataFrame, trans: DataFrame, n: int, damping: float, dangling: float, small: bool) -> DataFrame:
+    side = ranks.select(F.col("node").alias("src"), "rank")
     contrib = (
-        trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        trans.join(F.broadcast(side) if small else side, "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
     )
-    base = (1.0 - damping) / n
-    return ranks.select("node", "dangling").join(contrib, "node", "left").select(
+    base = (1.0 - damping) / n + damping * dangling / n
+    return ranks.select("node", "dangling", F.col("rank").alias("r0")).join(
+        F.broadcast(contrib) if small else contrib, "node", "left"
+    ).select(
         "node",
         "dangling",
-        (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(float(n)))).alias("rank"),
+        "r0",
+        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
     )
 
 
@@ -43,17 +46,20 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_steps: int = 1000,
+    broadcast_max_nodes: int = 1_000_000,
 ) -> DataFrame:
     """Ranks of the nodes of ``edges`` (src, dst, weight).
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{u: W(u)=0} r(u)/N),
     starting from 1/N, until no rank moves by more than ``tol`` in one step.
 
-    A step refers to the previous ranks three times (dangling mass, the
-    join, the node list), so each step's ranks are written as Parquet under
-    the checkpoint folder and read back: the next step's plan starts from
-    stored rows, and a lost executor only costs the current step. Two
-    folders are used in turn, so a step never overwrites what it reads.
+    Each step's ranks are written as Parquet under the checkpoint folder and
+    read back, so the next step starts from stored rows and a lost executor
+    costs at most the current step; two folders are used in turn so a step
+    never overwrites what it reads. One small job per step then returns the
+    largest change and the mass on dangling nodes, which the next step uses
+    as a constant. The rank vector has exactly N rows, so when N is at most
+    ``broadcast_max_nodes`` it is broadcast into the join with the edges.
     """
     spark = edges.sparkSession
     work = f"{checkpoint_dir(spark)}/pagerank-{uuid.uuid4().hex}"
@@ -71,17 +77,21 @@ def pagerank(
         .write.parquet(f"{work}/nodes")
     )
     nodes = spark.read.parquet(f"{work}/nodes")
-    n = nodes.count()
+    n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    small = n <= broadcast_max_nodes
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling = dangling_nodes / n
     for step in range(max_steps):
         path = f"{work}/ranks-{step % 2}"
-        new = _step(ranks, trans, n, damping).join(ranks.select("node", F.col("rank").alias("r0")), "node")
-        new.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        moved = new.agg(F.max(F.abs(F.col("rank") - F.col("r0")))).first()[0]
-        ranks = new.drop("r0")
+        _step(ranks, trans, n, damping, dangling, small).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        moved, dangling = written.agg(
+            F.max(F.abs(F.col("rank") - F.col("r0"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = written.drop("r0")
         if moved is None or moved <= tol:
             break
     return ranks.select("node", "rank")
