@@ -27,9 +27,9 @@ def assemble(text: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def oracle_query(name: str) -> str:
+def sql_statement(name: str) -> str:
     return assemble((SQL_DIR / f"{name}.sql").read_text())
 
 
-def oracle_queries() -> dict[str, str]:
-    return {p.stem: oracle_query(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+def sql_statements() -> dict[str, str]:
+    return {p.stem: sql_statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}

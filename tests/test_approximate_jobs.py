@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from ridelake.plans import jobs
-from ridelake.plans.oracle import assemble
+from ridelake.plans.statements import assemble
 from tests.helpers import data_dir, duck_rows
 
 SILVER_YELLOW = "-- uses: bronze_yellow, rate_lookup, pay_lookup, silver_yellow_rated, silver_yellow\n"

@@ -3,15 +3,15 @@
 import pytest
 
 from ridelake.plans import jobs
-from ridelake.plans.oracle import oracle_queries
+from ridelake.plans.statements import sql_statements
 from tests.helpers import assert_same_rows, data_dir
 
-ORACLES = oracle_queries()
+STATEMENTS = sql_statements()
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     df = getattr(jobs, name)(spark, folder)
-    assert_same_rows(df, folder, ORACLES[name])
+    assert_same_rows(df, folder, STATEMENTS[name])

@@ -3,7 +3,7 @@
 import pytest
 
 from ridelake.plans import jobs
-from ridelake.plans.oracle import oracle_query
+from ridelake.plans.statements import sql_statement
 from tests.helpers import assert_same_rows, data_dir
 
 
@@ -18,7 +18,7 @@ def new_york(spark):
 @pytest.mark.parametrize("name", ["extract_yellow", "hourly_demand_profile", "late_arrivals", "stream_hourly_counts", "trip_duration_stats"])
 def test_same_rows_in_another_zone(new_york, name):
     folder = data_dir("sf0.001")
-    assert_same_rows(getattr(jobs, name)(new_york, folder), folder, oracle_query(name))
+    assert_same_rows(getattr(jobs, name)(new_york, folder), folder, sql_statement(name))
 
 
 def test_forecast_hours_stay_wall_clock(new_york):
