@@ -63,11 +63,10 @@ class FeedInputs:
 def publish_lookups(spark: SparkSession, inputs: FeedInputs, spec: FeedSpec, storage: Storage) -> dict[str, str]:
     """Type both lookups of a feed and store them in its bronze layer.
 
-    The zone lookup is read and typed as well but, like the feeds it would
-    serve, not stored.
+    The zone lookup is not stored; zone reports type it where they join it
+    (``FeedInputs.zones``).
     """
     lk = inputs.lookups(spec)
-    inputs.zones()
     return write_layer(
         spark,
         storage,
