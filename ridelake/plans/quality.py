@@ -27,14 +27,16 @@ def stage_counts(stages: DataFrame, lookups: Lookups, feed: str) -> DataFrame:
     a subset of the lookup's keys, so it is as small as the lookup.
     """
     key = lookups.payment_cols[0]
-    lookup_keys = lookups.payment.agg(F.collect_list(F.col(key)).alias("k")).scalar()
+    # Keys are wrapped in structs so that lookup rows whose key is NULL are
+    # kept (collect_list skips NULL values); such a row never matches a trip.
+    lookup_keys = lookups.payment.agg(F.collect_list(F.struct(F.col(key).alias("k")))).scalar()
     agg = stages.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if("kept").alias("cleaned"),
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("rate_rows"))), F.lit(0)).cast("long").alias("rate_joined"),
         F.collect_set(F.when(F.col("kept"), F.col("pay_key"))).alias("used"),
     )
-    unused = F.size(F.filter("lookup_keys", lambda k: k.isNull() | ~F.array_contains(F.col("used"), k)))
+    unused = F.size(F.filter("lookup_keys", lambda s: s["k"].isNull() | ~F.array_contains(F.col("used"), s["k"])))
     wide = agg.withColumn("lookup_keys", lookup_keys).select(
         F.lit(feed).alias("feed"), "raw", "cleaned", "rate_joined",
         (F.col("rate_joined") + unused).cast("long").alias("silver"),

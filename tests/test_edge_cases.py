@@ -95,3 +95,48 @@ def test_lookup_join_keeps_every_row_and_repeats_matches(spark):
     out = lookup(trips, checked_broadcast(rates), trips.rate == rates.rate_key, small=True)
     got = sorted((r.trip_id, r.rate_desc) for r in out.collect())
     assert got == [(1, "a"), (1, "a2"), (2, None), (3, None)]
+
+
+def test_stage_counts_equal_materialised_joins(spark):
+    from ridelake.plans.extract import bronze_lookups
+    from ridelake.plans.quality import reconcile, stage_counts
+    from ridelake.operators.filters import apply_rules
+    from ridelake.plans.transform import annotate_stages, refine
+
+    rows = [
+        # trip_id, src_file, VendorID, Passenger_count, Trip_distance, Total_amount, Payment_type, Trip_type, RateCodeID
+        (1, "f1", 1, 1, 2.0, 10.0, 1, 1, 5),
+        (1, "f1", 1, 1, 2.0, 10.0, 1, 1, 5),
+        (2, "f1", 2, 2, 3.0, 12.0, 2, 2, 1),
+        (3, "f2", 2, 0, 3.0, 12.0, 2, 2, 1),
+        (4, "f2", None, 3, None, 12.0, 1, 1, 99),
+        (5, "f2", 1, 4, 5.0, 20.0, None, 1, 7),
+    ]
+    raw = spark.createDataFrame(
+        rows,
+        "trip_id bigint, src_file string, VendorID int, Passenger_count int, Trip_distance double, "
+        "Total_amount double, Payment_type int, Trip_type int, RateCodeID int",
+    ).withColumns(
+        {
+            "lpep_pickup_datetime": F.lit("2016-05-01 10:00:00").cast("timestamp_ntz"),
+            "Lpep_dropoff_datetime": F.lit("2016-05-01 10:20:00").cast("timestamp_ntz"),
+        }
+    )
+    payments = spark.createDataFrame([("1", "Card"), ("2", "Cash"), ("3", "No charge"), ("x", "Bad key")], "payment_type string, payment_desc string")
+    rates = spark.createDataFrame([("1", "Standard"), ("5", "Agreed"), ("5", "Agreed"), ("", "Blank")], "RateCodeID string, RateCodeDesc string")
+    bronze = extract_to_bronze(raw)
+    lk = bronze_lookups(payments, rates, GREEN)
+    got = {r.stage: r.rows for r in stage_counts(annotate_stages(bronze, lk, GREEN, small_lookups=True), lk, "green").collect()}
+    cleaned = apply_rules(bronze, clean_rules(GREEN)).count()
+    silver = refine(bronze, lk, GREEN, small_lookups=True)
+    rated = refine(bronze, lk, GREEN, keep_unused_codes=False, small_lookups=True).count()
+    assert got == {"raw": 6, "cleaned": cleaned, "rate_joined": rated, "silver": silver.count()}
+    assert (cleaned, rated, silver.count()) == (3, 5, 7)
+    per_file = {r.src_file: (r.bronze_rows, r.silver_rows) for r in reconcile(annotate_stages(bronze, lk, GREEN, small_lookups=True), "green").collect()}
+    assert per_file == {"f1": (3, 5), "f2": (3, 0)}
+
+
+def extract_to_bronze(raw):
+    from ridelake.plans.extract import to_bronze
+
+    return to_bronze(raw, GREEN)
