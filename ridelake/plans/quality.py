@@ -34,12 +34,13 @@ def stage_counts(stages: DataFrame, lookups: Lookups, feed: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw"),
         F.count_if("kept").alias("cleaned"),
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("rate_rows"))), F.lit(0)).cast("long").alias("rate_joined"),
+        F.coalesce(F.sum(F.when(F.col("kept"), F.col("silver_rows"))), F.lit(0)).cast("long").alias("trip_rows"),
         F.collect_set(F.when(F.col("kept"), F.col("pay_key"))).alias("used"),
     )
     unused = F.size(F.filter("lookup_keys", lambda s: s["k"].isNull() | ~F.array_contains(F.col("used"), s["k"])))
     wide = agg.withColumn("lookup_keys", lookup_keys).select(
         F.lit(feed).alias("feed"), "raw", "cleaned", "rate_joined",
-        (F.col("rate_joined") + unused).cast("long").alias("silver"),
+        (F.col("trip_rows") + unused).cast("long").alias("silver"),
     )
     return wide.unpivot("feed", ["raw", "cleaned", "rate_joined", "silver"], "stage", "rows")
 
@@ -69,7 +70,7 @@ def reconcile(stages: DataFrame, feed: str) -> DataFrame:
     return stages.groupBy("src_file").agg(
         F.lit(feed).alias("feed"),
         F.count(F.lit(1)).alias("bronze_rows"),
-        F.coalesce(F.sum(F.when(F.col("kept"), F.col("rate_rows"))), F.lit(0)).cast("long").alias("silver_rows"),
+        F.coalesce(F.sum(F.when(F.col("kept"), F.col("silver_rows"))), F.lit(0)).cast("long").alias("silver_rows"),
     ).select("feed", "src_file", "bronze_rows", "silver_rows")
 
 

@@ -120,20 +120,23 @@ def refine_trips(bronze: DataFrame, lookups: Lookups, spec: FeedSpec, small_look
 def annotate_stages(bronze: DataFrame, lookups: Lookups, spec: FeedSpec, small_lookups: bool | None = None) -> DataFrame:
     """Bronze rows with what the transform will do to each of them.
 
-    Adds ``kept`` (passes every cleaning rule), ``rate_rows`` (how many silver
-    rows the row becomes after the rate join: the number of lookup rows with
-    its key, at least 1) and ``pay_key`` (the payment lookup key it matches, or
-    NULL). Counting over these columns gives stage sizes in a single pass,
-    without materialising the joins. Rate multiplicities are aggregated from
-    the lookup, so the broadcast side is at most the lookup's size.
+    Adds ``kept`` (passes every cleaning rule), ``rate_rows`` (how many rows
+    the row becomes after the rate join: the number of lookup rows with its
+    key, at least 1), ``silver_rows`` (how many silver rows it becomes, also
+    counting payment lookup rows that share its key) and ``pay_key`` (the
+    payment lookup key it matches, or NULL). Counting over these columns
+    gives stage sizes in a single pass, without materialising the joins. Multiplicities are aggregated from the
+    lookups, so the broadcast sides are at most the lookups' size.
     """
     rk, _ = lookups.rate_cols
     mult = lookups.rate.where(F.col(rk).isNotNull()).groupBy(F.col(rk).alias(_RATE_KEY)).agg(
         F.count(F.lit(1)).alias("_rate_n")
     )
-    pay = lookups.payment.select(F.col(lookups.payment_cols[0]).alias(_PAY_KEY)).where(
-        F.col(_PAY_KEY).isNotNull()
-    ).distinct()
+    pay = (
+        lookups.payment.where(F.col(lookups.payment_cols[0]).isNotNull())
+        .groupBy(F.col(lookups.payment_cols[0]).alias(_PAY_KEY))
+        .agg(F.count(F.lit(1)).alias("_pay_n"))
+    )
     mult_side = F.broadcast(mult) if small_lookups else mult
     pay_side = F.broadcast(pay) if small_lookups else pay
     rules = clean_rules(spec)
@@ -143,7 +146,8 @@ def annotate_stages(bronze: DataFrame, lookups: Lookups, spec: FeedSpec, small_l
         .join(mult_side, F.col(spec.rate_key) == F.col(_RATE_KEY), "left")
         .join(pay_side, F.col("_pay_probe") == F.col(_PAY_KEY), "left")
         .withColumn("rate_rows", F.coalesce(F.col("_rate_n"), F.lit(1)).cast("long"))
+        .withColumn("silver_rows", F.col("rate_rows") * F.coalesce(F.col("_pay_n"), F.lit(1)).cast("long"))
         .withColumnRenamed(_PAY_KEY, "pay_key")
-        .drop(_RATE_KEY, "_rate_n", "_pay_probe")
+        .drop(_RATE_KEY, "_rate_n", "_pay_n", "_pay_probe")
     )
     return out

@@ -122,18 +122,24 @@ def test_stage_counts_equal_materialised_joins(spark):
             "Lpep_dropoff_datetime": F.lit("2016-05-01 10:20:00").cast("timestamp_ntz"),
         }
     )
-    payments = spark.createDataFrame([("1", "Card"), ("2", "Cash"), ("3", "No charge"), ("x", "Bad key")], "payment_type string, payment_desc string")
+    payments = spark.createDataFrame(
+        [("1", "Card"), ("2", "Cash"), (" 2", "Cash again"), ("3", "No charge"), ("x", "Bad key")],
+        "payment_type string, payment_desc string",
+    )
     rates = spark.createDataFrame([("1", "Standard"), ("5", "Agreed"), ("5", "Agreed"), ("", "Blank")], "RateCodeID string, RateCodeDesc string")
     bronze = extract_to_bronze(raw)
     lk = bronze_lookups(payments, rates, GREEN)
     got = {r.stage: r.rows for r in stage_counts(annotate_stages(bronze, lk, GREEN, small_lookups=True), lk, "green").collect()}
     cleaned = apply_rules(bronze, clean_rules(GREEN)).count()
     silver = refine(bronze, lk, GREEN, small_lookups=True)
-    rated = refine(bronze, lk, GREEN, keep_unused_codes=False, small_lookups=True).count()
+    kept = apply_rules(bronze, clean_rules(GREEN))
+    rated = kept.join(lk.rate, kept.RateCodeID == lk.rate.RateCodeID, "left").count()
     assert got == {"raw": 6, "cleaned": cleaned, "rate_joined": rated, "silver": silver.count()}
-    assert (cleaned, rated, silver.count()) == (3, 5, 7)
+    assert (cleaned, rated, silver.count()) == (3, 5, 8)
     per_file = {r.src_file: (r.bronze_rows, r.silver_rows) for r in reconcile(annotate_stages(bronze, lk, GREEN, small_lookups=True), "green").collect()}
-    assert per_file == {"f1": (3, 5), "f2": (3, 0)}
+    assert per_file == {"f1": (3, 6), "f2": (3, 0)}
+    by_file = {r.src_file: r["count"] for r in silver.where(F.col("src_file").isNotNull()).groupBy("src_file").count().collect()}
+    assert by_file == {"f1": 6}
 
 
 def extract_to_bronze(raw):
