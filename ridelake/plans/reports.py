@@ -346,6 +346,7 @@ def top_zone_pairs(trips: DataFrame, zones: DataFrame, small_zones: bool, n: int
     names = F.broadcast(names) if small_zones else names
     pu = names.select(F.col("location_id").alias("pickup_zone"), F.col("name").alias("pickup_name"))
     do = names.select(F.col("location_id").alias("dropoff_zone"), F.col("name").alias("dropoff_name"))
+    # Ranks are numbered over the n rows the take-ordered kept, never over trips.
     w = Window.orderBy(*order)
     return (
         pairs.join(pu, "pickup_zone", "left")
