@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ridelake.llm.exact_dedup import exact_duplicates
 from ridelake.llm.language_id import BYTE_BITS, UNKNOWN, identify_language, learn_languages
 from ridelake.llm.minhash_dedup import near_duplicates
-from ridelake.llm.piece_lattice import PieceTable, decode_pieces, encode_pieces
+from ridelake.llm.piece_lattice import PieceTable, encode_and_decode
 from ridelake.llm.source_mixing import mix_sources, mixed_documents
 from ridelake.llm.storage import kept_documents, written
 
@@ -48,10 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``ids`` (token ids), ``n_pieces`` and ``round_trip`` (whether the ids decode to the text)."""
-    table = PieceTable.load()
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), table), table)
-    same = F.col("decoded") == F.coalesce("row.text", F.lit(""))
-    return decoded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+    return encode_and_decode(docs, PieceTable.load())
 
 
 STAGES = [

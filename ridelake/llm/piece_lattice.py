@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from ridelake.llm.arrays import pieces
@@ -62,7 +62,7 @@ class PieceTable:
 
 
 def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
-    """``unit`` and its ``ids`` for a table of distinct units."""
+    """``unit``, its ``ids`` and the ``chunks`` that want them, for a table of distinct units and their chunks."""
     spark = units.sparkSession
     hidden = table.special | set(table.byte_ids)
     rows = [(p, r, i) for i, (p, r) in enumerate(zip(table.pieces, table.ranks)) if i not in hidden]
@@ -70,14 +70,15 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     longest = max(len(row[0]) for row in rows)
 
     size = F.length("unit")
-    starts = units.select("unit", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+    starts = units.select("unit", "chunks", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     reach = F.least(F.lit(longest), size - F.col("start"))
-    spans = starts.select("unit", "start", F.explode(F.sequence(F.lit(1), reach)).alias("length"))
+    spans = starts.select("unit", "chunks", "start", F.explode(F.sequence(F.lit(1), reach)).alias("length"))
     text = F.substring("unit", F.col("start") + 1, F.col("length"))
     # As many rows as the model has pieces.
     matched = spans.withColumn("piece", text).join(F.broadcast(vocabulary), "piece", "left")
     edges = matched.where(F.col("id").isNotNull() | (F.col("length") == 1)).selectExpr(
         "unit",
+        "chunks",
         """struct(
              coalesce(rank, 0) AS rank,
              start,
@@ -95,12 +96,13 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
         sequence(1, octet_length(substring(unit, e.start + 1, 1))),
         i -> {byte_ids}[cast(conv(hex(substring(encode(substring(unit, e.start + 1, 1), 'utf-8'), i, 1)), 16, 10) AS int)])"""
     return (
-        edges.groupBy("unit")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-        .selectExpr("unit", "edges", f"{bounds} AS bounds")
-        .selectExpr("unit", f"{path} AS path")
+        edges.groupBy("unit", F.col("chunks")[0].alias("first"))
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("chunks").alias("chunks"))
+        .selectExpr("unit", "chunks", "edges", f"{bounds} AS bounds")
+        .selectExpr("unit", "chunks", f"{path} AS path")
         .selectExpr(
             "unit",
+            "chunks",
             f"""if(exists(path, e -> e.id < 0),
                    flatten(transform(path, e -> if(e.id < 0, {in_bytes}, array(e.id)))),
                    path.id) AS ids""",
@@ -113,9 +115,14 @@ def _units(text: str | None) -> list[str]:
 
 
 def encode_pieces(
-    docs: DataFrame, table: PieceTable, text: str = "text", key: str = "doc_id", chunk_bytes: int = 32 << 20
+    docs: DataFrame,
+    table: PieceTable,
+    text: str = "text",
+    key: str = "doc_id",
+    carry: list[str] | None = None,
+    chunk_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """All columns of ``docs`` as struct ``row``, with the piece ids of each whole text as ``ids``.
+    """The piece ids of each whole text as ``ids``, beside the columns ``carry`` (default: ``key``) as struct ``row``.
 
     NULL and empty texts have no pieces. Documents are dealt into chunks of about
     ``chunk_bytes`` bytes; each chunk lists its distinct units and gets back their
@@ -123,7 +130,7 @@ def encode_pieces(
     """
     total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     chunk = F.pmod(F.xxhash64(key, text), F.lit(max(1, total // chunk_bytes)))
-    dealt = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), chunk.alias("chunk"))
+    dealt = docs.select(F.struct(*(carry or [key])).alias("row"), F.col(text).alias("text"), chunk.alias("chunk"))
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[str] = set()
@@ -136,7 +143,9 @@ def encode_pieces(
         )
 
     units = dealt.groupBy("chunk").applyInArrow(list_units, "chunk long, unit string")
-    known = units.join(encode_units(units.select("unit").distinct(), table), "unit").select("chunk", "unit", "ids")
+    # A unit that very many chunks want is encoded once for every 256 of them.
+    wanted = units.groupBy("unit", F.floor(F.col("chunk") / 256)).agg(F.collect_list("chunk").alias("chunks"))
+    known = encode_units(wanted.select("unit", "chunks"), table).select(F.explode("chunks").alias("chunk"), "unit", "ids")
 
     def encode(texts: pa.Table, lexicon: pa.Table) -> pa.Table:
         number = {unit: i for i, unit in enumerate(lexicon["unit"].to_pylist())}
@@ -186,3 +195,15 @@ def decode_pieces(encoded: DataFrame, table: PieceTable, ids: str = "ids") -> Da
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(decode, StructType(encoded.schema.fields[:]).add("decoded", "string"))
+
+
+def encode_and_decode(docs: DataFrame, table: PieceTable, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``key``, ``ids``, ``n_pieces`` and ``round_trip``: whether the ids decode to the text (NULL: to none)."""
+
+    def digest(words: str) -> Column:
+        return F.crc32(F.coalesce(words, F.lit("")).cast("binary"))
+
+    texts = docs.select(F.col(key), F.col(text), digest(text).alias("digest"))
+    decoded = decode_pieces(encode_pieces(texts, table, text, key, carry=[key, "digest"]), table)
+    same = digest("decoded") == F.col("row.digest")
+    return decoded.select(F.col("row")[key].alias(key), "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))

@@ -14,7 +14,7 @@ from ridelake.llm.language_id import identify_language, learn_languages
 from ridelake.llm.license_scan import scan_licenses
 from ridelake.llm.lm_scoring import learn_model, score_texts
 from ridelake.llm.minhash_dedup import near_duplicates
-from ridelake.llm.piece_lattice import PieceTable, decode_pieces, encode_pieces
+from ridelake.llm.piece_lattice import PieceTable, encode_and_decode
 from ridelake.llm.sharding import shard_of, shuffle_into_shards
 from ridelake.llm.source_mixing import mix_sources
 from ridelake.llm.substring_dedup import remove_repeated_passages
@@ -102,8 +102,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every text, and whether they decode to the same text."""
-    table = PieceTable.load()
-    encoded = encode_pieces(documents(spark, folder).select("doc_id", "text"), table)
-    decoded = decode_pieces(encoded, table)
-    same = F.col("decoded") == F.coalesce("row.text", F.lit(""))
-    return decoded.select("row.doc_id", F.size("ids").alias("n_pieces"), "ids", same.alias("round_trip"))
+    return encode_and_decode(documents(spark, folder), PieceTable.load())
