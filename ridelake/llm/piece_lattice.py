@@ -62,7 +62,10 @@ class PieceTable:
 
 
 def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
-    """``unit``, its ``ids`` and the ``chunks`` that want them, for a table of distinct units and their chunks."""
+    """``unit``, its ``ids`` and the ``chunks`` that want them, for distinct rows of ``unit`` and ``part``.
+
+    The table comes grouped by these two, and so do the edges without a shuffle of their own.
+    """
     spark = units.sparkSession
     hidden = table.special | set(table.byte_ids)
     rows = [(p, r, i) for i, (p, r) in enumerate(zip(table.pieces, table.ranks)) if i not in hidden]
@@ -70,14 +73,15 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     longest = max(len(row[0]) for row in rows)
 
     size = F.length("unit")
-    starts = units.select("unit", "chunks", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+    starts = units.select("unit", "part", "chunks", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     reach = F.least(F.lit(longest), size - F.col("start"))
-    spans = starts.select("unit", "chunks", "start", F.explode(F.sequence(F.lit(1), reach)).alias("length"))
+    spans = starts.select("unit", "part", "chunks", "start", F.explode(F.sequence(F.lit(1), reach)).alias("length"))
     text = F.substring("unit", F.col("start") + 1, F.col("length"))
     # As many rows as the model has pieces.
     matched = spans.withColumn("piece", text).join(F.broadcast(vocabulary), "piece", "left")
     edges = matched.where(F.col("id").isNotNull() | (F.col("length") == 1)).selectExpr(
         "unit",
+        "part",
         "chunks",
         """struct(
              coalesce(rank, 0) AS rank,
@@ -96,7 +100,7 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
         sequence(1, octet_length(substring(unit, e.start + 1, 1))),
         i -> {byte_ids}[cast(conv(hex(substring(encode(substring(unit, e.start + 1, 1), 'utf-8'), i, 1)), 16, 10) AS int)])"""
     return (
-        edges.groupBy("unit", F.col("chunks")[0].alias("first"))
+        edges.groupBy("unit", "part")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("chunks").alias("chunks"))
         .selectExpr("unit", "chunks", "edges", f"{bounds} AS bounds")
         .selectExpr("unit", "chunks", f"{path} AS path")
@@ -144,8 +148,8 @@ def encode_pieces(
 
     units = dealt.groupBy("chunk").applyInArrow(list_units, "chunk long, unit string")
     # A unit that very many chunks want is encoded once for every 256 of them.
-    wanted = units.groupBy("unit", F.floor(F.col("chunk") / 256)).agg(F.collect_list("chunk").alias("chunks"))
-    known = encode_units(wanted.select("unit", "chunks"), table).select(F.explode("chunks").alias("chunk"), "unit", "ids")
+    wanted = units.groupBy("unit", F.floor(F.col("chunk") / 256).alias("part"))
+    known = encode_units(wanted.agg(F.collect_list("chunk").alias("chunks")), table).select(F.explode("chunks").alias("chunk"), "unit", "ids")
 
     def encode(texts: pa.Table, lexicon: pa.Table) -> pa.Table:
         number = {unit: i for i, unit in enumerate(lexicon["unit"].to_pylist())}
