@@ -80,7 +80,7 @@ def decode(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
-def with_next(docs: DataFrame, key: str, text: str, span: int = 256) -> DataFrame:
+def with_next(docs: DataFrame, key: str, text: str, span: int = 1024) -> DataFrame:
     """Documents dealt by ranges of ``span`` keys, each range followed by the next range's first document.
 
     Columns: ``range``, ``id``, ``text`` and ``extra`` (true for the document
@@ -90,18 +90,20 @@ def with_next(docs: DataFrame, key: str, text: str, span: int = 256) -> DataFram
     rows = docs.select(
         F.floor(F.col(key) / span).alias("range"), F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")
     )
-    ranges = rows.groupBy("range").agg(F.min("id").alias("first"))
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("range").asc_nulls_first())
     last = F.last("range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     alone = F.row_number().over(order) == 1
-    ranges = ranges.select(
-        F.col("range").alias("of"), "first", F.when(alone, last).otherwise(F.lag("range").over(order)).alias("before")
+    ranges = (
+        rows.select("range")
+        .distinct()
+        .select(F.col("range").alias("of"), F.when(alone, last).otherwise(F.lag("range").over(order)).alias("before"))
     )
-    joined = rows.join(ranges, F.col("range").eqNullSafe(F.col("of")), "left")
-    here = F.struct(F.col("range"), F.lit(False).alias("extra"))
-    there = F.struct(F.col("before").alias("range"), F.lit(True).alias("extra"))
-    places = F.when(F.col("id").eqNullSafe(F.col("first")), F.array(here, there)).otherwise(F.array(here))
-    return joined.select("id", "text", F.explode(places).alias("place")).select("place.range", "id", "text", "place.extra")
+    # One text for each range; only these few are sent twice.
+    firsts = rows.groupBy("range").agg(F.min(F.struct("id", "text")).alias("first"))
+    following = firsts.join(ranges, F.col("range").eqNullSafe(F.col("of"))).select(
+        F.col("before").alias("range"), "first.id", "first.text", F.lit(True).alias("extra")
+    )
+    return rows.withColumn("extra", F.lit(False)).unionByName(following)
 
 
 def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,7 +117,7 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     next document. NULL counts as empty. A single document follows itself.
     """
     dealt = with_next(docs, key, text)
-    sorted_rows = dealt.repartition("range").sortWithinPartitions("range", "extra", "id", F.xxhash64("text"))
+    sorted_rows = dealt.repartition("range").sortWithinPartitions("range", "extra", "id", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, str, np.ndarray]] = []

@@ -124,7 +124,7 @@ def encode_pieces(
     text: str = "text",
     key: str = "doc_id",
     carry: list[str] | None = None,
-    chunk_bytes: int = 16 << 20,
+    chunk_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The piece ids of each whole text as ``ids``, beside the columns ``carry`` (default: ``key``) as struct ``row``.
 
