@@ -124,11 +124,13 @@ def encode_pieces(
     text: str = "text",
     key: str = "doc_id",
     carry: list[str] | None = None,
+    decode: bool = False,
     chunk_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The piece ids of each whole text as ``ids``, beside the columns ``carry`` (default: ``key``) as struct ``row``.
 
-    NULL and empty texts have no pieces. Documents are dealt into chunks of about
+    With ``decode``, the text that the ids stand for comes as ``decoded``. NULL and
+    empty texts have no pieces. Documents are dealt into chunks of about
     ``chunk_bytes`` bytes; each chunk lists its distinct units and gets back their
     ids, so no task holds the ids of all units of the corpus.
     """
@@ -139,8 +141,9 @@ def encode_pieces(
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[str] = set()
         for batch in batches:
-            for words in batch.column("text").to_pylist():
-                found.update(_units(words))
+            for piece in pieces(batch, "text"):
+                for words in piece.column("text").to_pylist():
+                    found.update(_units(words))
             chunk = batch.column("chunk")[0].as_py()
         yield pa.RecordBatch.from_arrays(
             [pa.array([chunk] * len(found), pa.int64()), pa.array(list(found), pa.string())], ["chunk", "unit"]
@@ -168,35 +171,48 @@ def encode_pieces(
                 source = np.arange(ends[-1] if len(unit) else 0) + np.repeat(first[unit] - (ends - size[unit]), size[unit])
                 bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat[source].astype(np.int32)))
-                out.append(pa.RecordBatch.from_arrays([piece.column("row"), lists], ["row", "ids"]))
+                columns = {"row": piece.column("row"), "ids": lists}
+                if decode:
+                    columns["decoded"] = _decoded(lists, values.value)
+                out.append(pa.RecordBatch.from_pydict(columns))
         return pa.Table.from_batches(out)
 
+    values = docs.sparkSession.sparkContext.broadcast(_values(table))
     schema = dealt.select("row").schema.add("ids", ArrayType(IntegerType()))
+    if decode:
+        schema = schema.add("decoded", "string")
     return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(encode, schema)
 
 
-def decode_pieces(encoded: DataFrame, table: PieceTable, ids: str = "ids") -> DataFrame:
-    """``encoded`` with the text that its ids stand for as ``decoded``.
-
-    Special pieces stand for nothing; bytes that are no UTF-8 become U+FFFD.
-    """
-    spark = encoded.sparkSession
+def _values(table: PieceTable) -> list[bytes]:
+    """The bytes that each id stands for."""
     value = [p.replace(SPACE, " ").encode() for p in table.pieces]
     for byte, i in enumerate(table.byte_ids):
         value[i] = bytes([byte])
     for i in table.special:
         value[i] = b""
-    values = spark.sparkContext.broadcast(value)
+    return value
+
+
+def _decoded(ids: pa.ListArray, value: list[bytes]) -> pa.Array:
+    texts = []
+    for row in ids:
+        joined = b"".join([value[i] for i in row.values.to_numpy().tolist()]) if row.is_valid else b""
+        # The space that encoding put before the text.
+        texts.append(joined.removeprefix(b" ").decode(errors="replace"))
+    return pa.array(texts, pa.string())
+
+
+def decode_pieces(encoded: DataFrame, table: PieceTable, ids: str = "ids") -> DataFrame:
+    """``encoded`` with the text that its ids stand for as ``decoded``.
+
+    Special pieces stand for nothing; bytes that are no UTF-8 become U+FFFD.
+    """
+    values = encoded.sparkSession.sparkContext.broadcast(_values(table))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = values.value
         for batch in batches:
-            texts = []
-            for row in batch.column(ids):
-                joined = b"".join([value[i] for i in row.values.to_numpy().tolist()]) if row.is_valid else b""
-                # The space that encoding put before the text.
-                texts.append(joined.removeprefix(b" ").decode(errors="replace"))
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            yield batch.append_column("decoded", _decoded(batch.column(ids), values.value))
 
     return encoded.mapInArrow(decode, StructType(encoded.schema.fields[:]).add("decoded", "string"))
 
@@ -208,6 +224,6 @@ def encode_and_decode(docs: DataFrame, table: PieceTable, text: str = "text", ke
         return F.crc32(F.coalesce(words, F.lit("")).cast("binary"))
 
     texts = docs.select(F.col(key), F.col(text), digest(text).alias("digest"))
-    decoded = decode_pieces(encode_pieces(texts, table, text, key, carry=[key, "digest"]), table)
+    decoded = encode_pieces(texts, table, text, key, carry=[key, "digest"], decode=True)
     same = digest("decoded") == F.col("row.digest")
     return decoded.select(F.col("row")[key].alias(key), "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
