@@ -45,14 +45,6 @@ def all_present(*cols: str) -> Column:
     return out
 
 
-def keep_range(df: DataFrame, col: str, lo=None, hi=None, closed: bool = True) -> DataFrame:
-    return df.where(in_range(col, lo, hi, closed))
-
-
-def require(df: DataFrame, *cols: str) -> DataFrame:
-    return df.where(all_present(*cols))
-
-
 def passes_all(rules: list[Rule]) -> Column:
     """True only when every rule is true (NULL counts as failing)."""
     out = F.lit(True)

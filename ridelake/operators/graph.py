@@ -8,6 +8,7 @@ reach the driver are the node count and one maximum change per step.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (configured or f"{Storage.of(spark).root}/_checkpoints").rstrip("/")
 
 
-def _step(ranks: DataFrame, trans: DataFrame, n: int, damping: float, dangling: float, small: bool) -> DataFrame:
+def _step(ranks: DataFrame, trans: DataFrame, n: int, damping: float, dangling: float) -> DataFrame:
     side = ranks.select(F.col("node").alias("src"), "rank")
     contrib = (
-        trans.join(F.broadcast(side) if small else side, "src")
+        trans.join(side, "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
     )
     base = (1.0 - damping) / n + damping * dangling / n
     return ranks.select("node", "dangling", F.col("rank").alias("r0")).join(
-        F.broadcast(contrib) if small else contrib, "node", "left"
+        contrib, "node", "left"
     ).select(
         "node",
         "dangling",
@@ -45,8 +46,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_steps: int = 1000,
-    broadcast_max_nodes: int = 1_000_000,
 ) -> DataFrame:
     """Ranks of the nodes of ``edges`` (src, dst, weight).
 
@@ -58,8 +57,8 @@ def pagerank(
     costs at most the current step; two folders are used in turn so a step
     never overwrites what it reads. One small job per step then returns the
     largest change and the mass on dangling nodes, which the next step uses
-    as a constant. The rank vector has exactly N rows, so when N is at most
-    ``broadcast_max_nodes`` it is broadcast into the join with the edges.
+    as a constant. Each step shrinks the distance to the result by ``damping``,
+    which bounds the number of steps; a graph that exceeds the bound raises.
     """
     spark = edges.sparkSession
     work = f"{checkpoint_dir(spark)}/pagerank-{uuid.uuid4().hex}"
@@ -80,18 +79,18 @@ def pagerank(
     n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    small = n <= broadcast_max_nodes
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling = dangling_nodes / n
-    for step in range(max_steps):
+    # The ranks start at most 2 apart from the result, summed over all nodes.
+    for step in range(math.ceil(math.log(tol / 4, damping)) + 2):
         path = f"{work}/ranks-{step % 2}"
-        _step(ranks, trans, n, damping, dangling, small).write.mode("overwrite").parquet(path)
+        _step(ranks, trans, n, damping, dangling).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         moved, dangling = written.agg(
             F.max(F.abs(F.col("rank") - F.col("r0"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = written.drop("r0")
-        if moved is None or moved <= tol:
-            break
-    return ranks.select("node", "rank")
+        if moved <= tol:
+            return ranks.select("node", "rank")
+    raise ArithmeticError(f"ranks still move by {moved} after {step + 1} steps; tol is too small for double precision")

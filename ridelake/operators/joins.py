@@ -2,9 +2,8 @@
 
 Lookups (payment types, rate codes, zones) are tiny and do not grow with the
 trip feeds. A broadcast is hinted only where the size is proven: by the
-caller (``small=True``), by a bounded row count (``is_small``), or because
-the side is a subset of a lookup's keys. Otherwise the planner decides from
-its own size estimate - a file-backed lookup below
+caller (``small=True``). Otherwise the planner decides from its own size
+estimate - a file-backed lookup below
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a bigger one is
 shuffle-joined - and AQE re-checks with run-time sizes.
 """
@@ -14,29 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups with at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup(df: DataFrame, dim: DataFrame, condition: Column, small: bool | None = None) -> DataFrame:
-    """Left join to a lookup: every row stays, one row per matching lookup row.
-
-    ``small=True`` hints a broadcast of a lookup proven small; otherwise
-    the planner chooses the join strategy.
-    """
-    side = F.broadcast(dim) if small else dim
-    return df.join(side, condition, "left")
-
 
 def full_lookup(
     trips: DataFrame,
@@ -58,9 +34,8 @@ def full_lookup(
     A plain full outer join cannot be broadcast, so Spark would sort-merge
     join all trips on a key with a handful of values - a few tasks would do
     all the work. Here the trips are broadcast-joined instead, and the keys
-    they used are gathered by a pruned second read. Those used keys are a
-    subset of the lookup's keys, so broadcasting them is bounded by the
-    lookup size. With ``keep_unused=False`` it is a plain left join.
+    they used are gathered by a pruned second read; they are a subset of the
+    lookup's keys. With ``keep_unused=False`` it is a plain left join.
     """
     side = F.broadcast(dim) if small else dim
     probe = "_trip_key"
@@ -69,6 +44,6 @@ def full_lookup(
     if not keep_unused:
         return matched.select(*out_order)
     used = joined.where(F.col(dim_key).isNotNull()).select(dim_key).distinct()
-    unused = dim.join(F.broadcast(used), dim_key, "left_anti")
+    unused = dim.join(F.broadcast(used) if small else used, dim_key, "left_anti")
     extra = unused.withColumn(out_key, F.col(dim_key).cast("string")).drop(dim_key)
     return matched.unionByName(extra, allowMissingColumns=True).select(*out_order)

@@ -8,64 +8,58 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _categorical(cols: list[str]) -> tuple[list, list[str]]:
-    stages, outputs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-        outputs.append(f"{c}_vec")
-    return stages, outputs
+HASHED_FEATURES = 256
 
 
 def fit_predict_regression(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str, seed: int = 7) -> DataFrame:
-    """Gradient-boosted trees on numeric and one-hot features; adds ``prediction``."""
-    cat_stages, cat_cols = _categorical(categorical)
-    assembler = VectorAssembler(inputCols=numeric + cat_cols, outputCol="features", handleInvalid="keep")
+    """Gradient-boosted trees on numeric and one-hot features; adds ``prediction``.
+
+    The values of ``categorical`` columns are listed on the driver, so they must
+    be codes, not free text.
+    """
+    index, vectors = [f"{c}_idx" for c in categorical], [f"{c}_vec" for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=index, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=index, outputCols=vectors, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=numeric + vectors, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=20, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[*cat_stages, assembler, gbt]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
     return model.transform(test)
 
 
 def fit_predict_classifier(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str) -> DataFrame:
-    """Logistic regression; adds ``p1``, the probability of the positive class."""
-    cat_stages, cat_cols = _categorical(categorical)
-    assembler = VectorAssembler(inputCols=numeric + cat_cols, outputCol="features", handleInvalid="keep")
+    """Logistic regression; adds ``p1``, the probability of the positive class.
+
+    Values of ``categorical`` columns are hashed into a fixed number of features,
+    so free text needs no list of its values.
+    """
+    hasher = FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
-    model = Pipeline(stages=[*cat_stages, assembler, lr]).fit(train)
+    model = Pipeline(stages=[hasher, assembler, lr]).fit(train)
     return model.transform(test).withColumn("p1", vector_to_array("probability")[1])
 
 
-def seasonal_median_forecast(counts: DataFrame, keys: list[str], target_hours: DataFrame, history_start, target_start, weeks: int = 8) -> DataFrame:
-    """Forecast each target hour as the median count of the same weekday and
-    hour over the ``weeks`` weeks before ``target_start``.
+def seasonal_median_forecast(counts: DataFrame, keys: list[str], history: Column, weight: str) -> DataFrame:
+    """Rows of ``counts`` outside ``history`` with ``predicted``: the weighted
+    median of ``n`` over the history of the same keys, weekday and hour.
 
-    ``counts`` holds (keys..., hour_start, n) for hours with trips; hours
-    without trips count 0. The median is the value that minimises absolute
-    error for a noisy count, and using many weeks smooths out single odd
-    days. History rows are generated per key with ``sequence`` and joined to
-    the counts - no cross join.
+    ``counts`` holds (keys..., hour_start, n, weight) with a row for every hour,
+    empty ones included. The median minimises the absolute error of a noisy
+    count. NULL is a key like any other; without history the forecast is 0.
     """
-    hist = target_hours.select(*keys).distinct().select(
-        *keys,
-        F.explode(F.sequence(history_start, target_start - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-    )
-    filled = hist.join(counts, [*keys, "hour_start"], "left").select(
-        *keys,
-        F.dayofweek("hour_start").alias("dow"),
-        F.hour("hour_start").alias("hod"),
-        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-    )
-    profile = filled.groupBy(*keys, "dow", "hod").agg(F.median("n").alias("predicted"))
-    return target_hours.withColumns({"dow": F.dayofweek("hour_start"), "hod": F.hour("hour_start")}).join(
-        profile, [*keys, "dow", "hod"], "left"
-    ).drop("dow", "hod").fillna({"predicted": 0.0})
+    slot = {"dow": F.dayofweek("hour_start"), "hod": F.hour("hour_start")}
+    slots = counts.withColumns(slot)
+    names = [*keys, *slot]
+    profile = slots.where(history).groupBy(*names).agg(F.percentile("n", F.lit(0.5), F.col(weight)).alias("predicted"))
+    profile = profile.withColumnsRenamed({name: f"_{name}" for name in names})
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
+    return slots.where(~history).join(profile, same, "left").drop(*slot, *[f"_{n}" for n in names]).fillna({"predicted": 0.0})
 
 
 __all__ = ["fit_predict_classifier", "fit_predict_regression", "seasonal_median_forecast"]

@@ -201,5 +201,3 @@ FHV = FeedSpec(
     pickup="pickup_datetime",
     dropoff="dropOff_datetime",
 )
-
-FEEDS = {f.name: f for f in (YELLOW, GREEN, FHV)}

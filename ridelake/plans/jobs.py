@@ -9,22 +9,25 @@ prune and push down end to end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.calendar import month_text
+from ridelake.functions.calendar import add_calendar, month_text
 from ridelake.functions.casting import normalize_base, to_int
 from ridelake.operators import sampling, sketches
 from ridelake.operators.filters import apply_rules
-from ridelake.operators.graph import pagerank
+from ridelake.operators.graph import checkpoint_dir, pagerank
 from ridelake.operators.models import fit_predict_classifier, fit_predict_regression, seasonal_median_forecast
 from ridelake.plans import aggregate, extract, pipeline, quality, reports
 from ridelake.plans.extract import to_bronze
-from ridelake.plans.transform import clean_rules
+from ridelake.plans.transform import clean_rules, refine_trips
 from ridelake.streaming import feeds as feeds_stream
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.plans.pipeline import FeedInputs
-from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_table
+from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_layer, write_table
 from ridelake.sources.files import file_inventory, read_path
 
 
@@ -453,27 +456,41 @@ def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded 1% sample of silver yellow trips, drawn within each season."""
-    trips = FeedInputs(spark, folder).silver_trips(YELLOW)
+    """A seeded 1% sample of silver yellow trips, drawn within each season.
+
+    A trip is drawn by its place in the landed files. The rate lookup may list a
+    code several times, which repeats the trip; each repeat has its own draw.
+    """
+    inputs = FeedInputs(spark, folder)
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    bronze = to_bronze(inputs.raw_feed(YELLOW).withColumn("_place", place), YELLOW)
+    lookups = inputs.lookups(YELLOW)
+    code, text = lookups.rate_cols
+    number = F.row_number().over(Window.partitionBy(code).orderBy(text))
+    numbered = replace(lookups, rate=lookups.rate.withColumn(text, F.struct(F.col(text).alias("text"), number.alias("number"))))
+    trips = refine_trips(bronze, numbered, YELLOW)
+    rate = F.col(YELLOW.rate_lookup_desc)
     seasons = {"Summer": fraction, "Winter": fraction, None: fraction}
-    return sampling.stratified_sample(trips, "season", seasons, seed)
+    drawn = sampling.stratified_sample(trips, "season", seasons, [F.col("_place"), rate["number"]], seed)
+    return drawn.withColumn(YELLOW.rate_lookup_desc, rate["text"]).drop("_place")
 
 
 # -- streaming jobs ---------------------------------------------------------------
 
 
-def _feed_file(spec: FeedSpec) -> str:
-    return f"{spec.raw_table}.parquet"
+def _feed_files(folder: str, spec: FeedSpec) -> str:
+    """The feed's landed file, or the folder of its part files."""
+    return f"{folder}/{spec.raw_table}.parquet*"
 
 
 def stream_ingest_yellow(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest yellow files as they arrive into bronze, typed as the batch extract."""
-    return feeds_stream.ingest(spark, folder, _feed_file(YELLOW), YELLOW, Storage.of(spark))
+    return feeds_stream.ingest(spark, _feed_files(folder, YELLOW), YELLOW, Storage.of(spark))
 
 
 def stream_dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest yellow files as a stream, keeping the first copy of each record."""
-    return feeds_stream.ingest(spark, folder, _feed_file(YELLOW), YELLOW, Storage.of(spark), dedupe_key="trip_id")
+    return feeds_stream.ingest(spark, _feed_files(folder, YELLOW), YELLOW, Storage.of(spark), dedupe_key="trip_id")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,7 +499,7 @@ def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
         return to_bronze(raw, YELLOW).where(F.col("pickup_datetime").isNotNull())
 
     counts = feeds_stream.running_counts(
-        spark, folder, _feed_file(YELLOW), "yellow_hourly", prepare,
+        spark, _feed_files(folder, YELLOW), "yellow_hourly", prepare,
         [F.window("pickup_datetime", "1 hour").alias("w")], "rides", Storage.of(spark),
     )
     return counts.select(F.col("w.start").alias("window_start"), "rides")
@@ -494,7 +511,7 @@ def stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
         return raw.select(to_int(F.col("pickup_location_id")).alias("location_id"))
 
     return feeds_stream.running_counts(
-        spark, folder, _feed_file(YELLOW), "yellow_zones", prepare, [F.col("location_id")], "rides", Storage.of(spark)
+        spark, _feed_files(folder, YELLOW), "yellow_zones", prepare, [F.col("location_id")], "rides", Storage.of(spark)
     )
 
 
@@ -504,7 +521,7 @@ def stream_fhv_base_counts(spark: SparkSession, folder: str) -> DataFrame:
         return raw.select(normalize_base(F.col("dispatching_base_num")).alias("base"))
 
     return feeds_stream.running_counts(
-        spark, folder, _feed_file(FHV), "fhv_bases", prepare, [F.col("base")], "trips", Storage.of(spark)
+        spark, _feed_files(folder, FHV), "fhv_bases", prepare, [F.col("base")], "trips", Storage.of(spark)
     )
 
 
@@ -585,39 +602,92 @@ def tip_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("trip_id", "tipped", F.col("p1").alias("probability"))
 
 
-def demand_forecast(spark: SparkSession, folder: str, weeks: int = 8) -> DataFrame:
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast hourly yellow pickups per borough for the last well-filled month.
 
     The month forecast is the latest pickup month holding at least 1% of the
-    trips; every earlier hour is history. Each borough and hour of that month
-    is predicted from the same weekday and hour in the weeks before it.
+    trips; all earlier months are history. Each borough and hour of that month
+    gets the median of the same weekday and hour, months weighing as many as
+    they have trips: clock errors scatter single trips over many stray months,
+    whose empty hours must not count like those of a full month.
     """
     inputs = FeedInputs(spark, folder)
     trips = reports.with_zone_ids(inputs.silver_trips(YELLOW)).where(F.col("pickup_datetime").isNotNull())
     zones = inputs.zones().select(F.col("LocationID").alias("pu_zone"), F.col("Borough").alias("borough"))
-    zones = F.broadcast(zones) if inputs.small_zones else zones
     ts = F.col("pickup_datetime")
     hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    hourly = (
-        trips.join(zones, "pu_zone", "left")
-        .groupBy("borough", hour_start.alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    h = F.col("hour_start")
-    month_of = F.make_timestamp_ntz(F.year(h), F.month(h), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    monthly = hourly.groupBy(month_of.alias("m")).agg(F.sum("n").alias("n"))
+    month = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    # The feed is read once; everything below works on these small counts.
+    path = f"{checkpoint_dir(spark)}/hourly-pickups-{uuid.uuid4().hex}"
+    trips.join(zones, "pu_zone", "left").groupBy("borough", month.alias("month"), hour_start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).write.parquet(path)
+    hourly = spark.read.parquet(path)
+
+    monthly = hourly.groupBy("month").agg(F.sum("n").alias("trips"))
     total = hourly.agg(F.sum("n")).scalar()
-    month_start = monthly.where(F.col("n") >= F.lit(0.01) * total).agg(F.max("m")).scalar()
-    month_end = F.add_months(month_start, 1).cast("timestamp_ntz")
-    history_start = month_start - F.expr(f"INTERVAL {weeks * 7} DAYS")
-    boroughs = hourly.where(F.col("hour_start") < month_start).select("borough").distinct()
-    target = boroughs.select(
-        "borough",
-        F.explode(F.sequence(month_start, month_end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
+    target = monthly.where(F.col("trips") >= F.lit(0.01) * total).agg(F.max("month")).scalar()
+    months = monthly.where(F.col("month") <= target).agg(F.collect_list(F.struct("month", "trips"))).scalar()
+    hour = F.expr("INTERVAL 1 HOUR")
+    next_month = F.add_months(F.col("m.month"), 1).cast("timestamp_ntz")
+    # Every hour of every month as a row of 0 trips. Grouping adds the counts and keeps the NULL borough.
+    empty = (
+        hourly.where(F.col("month") < target)
+        .select("borough")
+        .distinct()
+        .select("borough", F.explode(months).alias("m"))
+        .select(
+            "borough",
+            F.col("m.month").alias("month"),
+            F.explode(F.sequence(F.col("m.month"), next_month - hour, hour)).alias("hour_start"),
+            F.lit(0).cast("long").alias("n"),
+            F.col("m.trips").alias("trips"),
+        )
     )
-    actual = target.join(hourly, ["borough", "hour_start"], "left").select(
-        "borough", "hour_start", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("actual")
+    counts = (
+        empty.unionByName(hourly.withColumn("trips", F.lit(0).cast("long")))
+        .groupBy("borough", "month", "hour_start")
+        .agg(F.sum("n").alias("n"), F.max("trips").alias("trips"))
+        .where("trips > 0")
     )
-    history = hourly.where(F.col("hour_start") < month_start)
-    forecast = seasonal_median_forecast(history, ["borough"], actual, history_start, month_start, weeks)
-    return forecast.select("borough", "hour_start", F.col("predicted").cast("double").alias("predicted"), "actual")
+    forecast = seasonal_median_forecast(counts, ["borough"], F.col("month") < target, "trips")
+    return forecast.select("borough", "hour_start", "predicted", F.col("n").alias("actual"))
+
+
+# -- standalone layers and counts -------------------------------------------------
+
+
+def rides_by_season(spark: SparkSession, folder: str, feed: str = "yellow") -> DataFrame:
+    """Rows per season of one feed's silver table (``yellow`` or ``green``); NULL is a group."""
+    spec = {"yellow": YELLOW, "green": GREEN}[feed]
+    return aggregate.rides_by_season(FeedInputs(spark, folder).silver(spec)).withColumnRenamed("count", "rides")
+
+
+def years_present(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pickup years of the silver green trips."""
+    return aggregate.years_present(FeedInputs(spark, folder).silver(GREEN), GREEN)
+
+
+def extract_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the zone lookup and publish it as a bronze table for zone reports to join."""
+    zones = FeedInputs(spark, folder).zones().select("LocationID", "Borough", "Zone", "service_zone")
+    write_layer(spark, Storage.of(spark), YELLOW.bronze_ns, {"zone_ref": zones})
+    return read_table(spark, f"{YELLOW.bronze_ns}.zone_ref")
+
+
+def fhv_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and label the for-hire trips and publish them as the silver for-hire table.
+
+    Kept are trips that end after they begin, between zones that the zone lookup
+    lists in a known borough.
+    """
+    inputs, storage = FeedInputs(spark, folder), Storage.of(spark)
+    known = inputs.zones().where(F.col("Borough") != "Unknown")
+    trips = inputs.fhv_bronze().where(F.col("dropOff_datetime") > F.col("pickup_datetime"))
+    columns = trips.columns
+    for zone in ("PUlocationID", "DOlocationID"):
+        trips = trips.join(known.select(F.col("LocationID").alias(zone)), zone, "left_semi")
+    bases = {name: normalize_base(name) for name in ("dispatching_base_num", "Affiliated_base_number")}
+    silver = add_calendar(trips.select(*columns).withColumns(bases), "pickup_datetime", "dropOff_datetime")
+    write_layer(spark, storage, FHV.silver_ns, {FHV.silver_table: silver}, replace=True)
+    return read_table(spark, FHV.silver_name)

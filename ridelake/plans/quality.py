@@ -98,8 +98,8 @@ def profile(bronze: DataFrame, spec: FeedSpec, exact: bool = False, accuracy: in
     """Count, min, quartiles and max of the total, distance and passenger columns.
 
     Approximate quartiles use Spark's mergeable quantile sketch (rank error
-    about 1/``accuracy``). Exact quartiles count rows per distinct value and
-    walk the cumulative counts; only distinct values are shuffled.
+    about 1/``accuracy``). Exact quartiles rank the few values around the
+    approximate ones.
     """
     cols = {"total_amount": spec.total, "trip_distance": spec.trip_distance, "passenger_count": spec.passenger_count}
     aggs = []
@@ -137,18 +137,51 @@ def profile(bronze: DataFrame, spec: FeedSpec, exact: bool = False, accuracy: in
 
 
 def exact_quartiles(df: DataFrame, cols: dict[str, str], feed: str) -> DataFrame:
-    """p25/p75: smallest value with at least 25%/75% of values at or below it."""
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(c).cast("double").alias("v")) for n, c in cols.items()])).alias("p")
-    ).select("p.column_name", "p.v").where(F.col("v").isNotNull())
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    part = Window.partitionBy("column_name")
-    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumns({"cum": F.sum("c").over(running), "n": F.sum("c").over(part)})
-    return cum.groupBy("column_name").agg(
-        F.min(F.when(F.col("cum") * 4 >= F.col("n"), F.col("v"))).alias("p25"),
-        F.min(F.when(F.col("cum") * 4 >= F.col("n") * 3, F.col("v"))).alias("p75"),
-    ).withColumn("feed", F.lit(feed))
+    """p25/p75: smallest value with at least 25%/75% of values at or below it.
+
+    A quantile sketch brackets each quartile between two values that hold about
+    a thousandth of all rows between them. One pass then counts the rows below
+    the bracket, and only the values inside it are ranked, so no task sees all
+    distinct values of a column.
+    """
+    quartiles, margin = {"p25": 1, "p75": 3}, 0.0005
+    value = {name: F.col(column).cast("double") for name, column in cols.items()}
+    around = [quarters / 4 + side for quarters in quartiles.values() for side in (-margin, margin)]
+    found = df.agg(*[F.percentile_approx(v, around, 10_000).alias(name) for name, v in value.items()]).first()
+    searches = [
+        (name, quartile, quarters, found[name][2 * i], found[name][2 * i + 1])
+        for name in cols
+        if found[name]
+        for i, (quartile, quarters) in enumerate(quartiles.items())
+    ]
+    out = df.sparkSession.createDataFrame([(name,) for name in cols], "column_name string").withColumn("feed", F.lit(feed))
+    if not searches:
+        return out.withColumns({quartile: F.lit(None).cast("double") for quartile in quartiles})
+    ranks = df.agg(
+        *[F.count(value[name]).alias(f"{name} {quartile} n") for name, quartile, *_ in searches],
+        *[F.count_if(value[name] < low).alias(f"{name} {quartile} below") for name, quartile, _, low, _ in searches],
+    ).first()
+    inside = [
+        F.when(
+            value[name].between(low, high),
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(quartile).alias("quartile"),
+                F.lit(ranks[f"{name} {quartile} below"]).alias("below"),
+                F.lit(ranks[f"{name} {quartile} n"] * quarters).alias("wanted"),
+                value[name].alias("v"),
+            ),
+        )
+        for name, quartile, quarters, low, high in searches
+    ]
+    keys = ["column_name", "quartile", "below", "wanted"]
+    counts = (
+        df.select(F.explode(F.array_compact(F.array(*inside))).alias("p")).select("p.*").groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+    )
+    up_to = F.col("below") + F.sum("c").over(Window.partitionBy(*keys).orderBy("v"))
+    reached = counts.withColumn("reached", up_to * 4 >= F.col("wanted")).where("reached")
+    wide = reached.groupBy("column_name").agg(*[F.min(F.when(F.col("quartile") == q, F.col("v"))).alias(q) for q in quartiles])
+    return out.join(wide, "column_name", "left")
 
 
 # -- quality checks -----------------------------------------------------------------

@@ -29,6 +29,7 @@ class Storage:
     @classmethod
     def of(cls, spark: SparkSession) -> "Storage":
         root = spark.conf.get(STORAGE_ROOT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+        check_shared(spark.sparkContext.master, root)
         return cls(root.rstrip("/"))
 
     def namespace_path(self, namespace: str) -> str:
@@ -39,6 +40,13 @@ class Storage:
         return f"{self.namespace_path(namespace)}/{table}"
 
 
+def check_shared(master: str, root: str) -> None:
+    """Refuse Spark's default warehouse, a folder on the driver's own disk, unless the session is local."""
+    scheme = root.partition(":/")[0] if ":/" in root else "file"
+    if master.split("[")[0] != "local" and scheme == "file" and root.rstrip("/").endswith("/spark-warehouse"):
+        raise ValueError(f"{root} is local to one machine; set {STORAGE_ROOT_CONF} to storage that all executors share")
+
+
 def ensure_namespace(spark: SparkSession, storage: Storage, namespace: str) -> None:
     """Create a layer's namespace if it does not exist yet."""
     path = storage.namespace_path(namespace)

@@ -21,10 +21,13 @@ from pyspark.sql.utils import AnalysisException
 
 from ridelake.plans.extract import to_bronze
 from ridelake.plans.feeds import FeedSpec
-from ridelake.sources.catalog import Storage
+from ridelake.sources.catalog import Storage, ensure_namespace
 
 # Bump when a stream's output layout changes, so old checkpoints are not reused.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_home(storage: Storage, name: str, source: str) -> str:
@@ -33,19 +36,17 @@ def stream_home(storage: Storage, name: str, source: str) -> str:
     return f"{storage.root}/_streams/{name}-{digest}"
 
 
-def file_stream(spark: SparkSession, source_dir: str, pattern: str, max_files: int = 1) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``source_dir``, read as they arrive.
+def file_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Parquet files and folders of part files that match the path ``source``, read as they arrive.
 
     The schema comes from the files already there (footers only), so it is
-    fixed when the stream starts, as a streaming source requires.
+    fixed when the stream starts, as a streaming source requires. A batch takes
+    all files that have arrived, or ``max_files`` at most.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source)
 
 
 def _run(writer, home: str) -> None:
@@ -55,34 +56,48 @@ def _run(writer, home: str) -> None:
         raise query.exception()
 
 
-def _read_output(spark: SparkSession, home: str, empty: DataFrame) -> DataFrame:
+def _has_output(spark: SparkSession, home: str) -> bool:
+    """Whether the stream has stored rows; raises if it has committed batches whose output is gone."""
     try:
-        return spark.read.parquet(f"{home}/output")
+        spark.read.parquet(f"{home}/output")
+        return True
     except AnalysisException:
-        return empty.limit(0)
+        if spark.read.text(f"{home}/checkpoint/commits").isEmpty():
+            return False
+        raise
 
 
-def ingest(spark: SparkSession, source_dir: str, pattern: str, spec: FeedSpec, storage: Storage, dedupe_key: str | None = None) -> DataFrame:
+def ingest(spark: SparkSession, source: str, spec: FeedSpec, storage: Storage, dedupe_key: str | None = None) -> DataFrame:
     """Type arriving feed files into a bronze table; return its contents.
 
-    With ``dedupe_key`` only the first copy of each key is appended: the
-    stream remembers every key it has seen in its checkpointed state, so
-    copies are dropped however far apart they arrive.
+    The table is ``<bronze trips>_stream``, or ``..._stream_distinct`` with
+    ``dedupe_key``: then only the first copy of each key is appended. The stream
+    remembers every key it has seen, so copies are dropped however far apart
+    they arrive; the keys lie in RocksDB on disk, not in executor memory.
     """
-    name = f"{spec.name}_bronze" + ("_dedupe" if dedupe_key else "")
-    home = stream_home(storage, name, f"{source_dir}|{pattern}")
-    typed = to_bronze(file_stream(spark, source_dir, pattern), spec)
+    table = f"{spec.bronze_name}_stream" + ("_distinct" if dedupe_key else "")
+    home = stream_home(storage, table, source)
+    typed = to_bronze(file_stream(spark, source), spec)
     if dedupe_key:
         typed = typed.dropDuplicates([dedupe_key])
-    _run(typed.writeStream.format("parquet").option("path", f"{home}/output").outputMode("append"), home)
-    empty = to_bronze(spark.read.option("pathGlobFilter", pattern).parquet(source_dir), spec)
-    return _read_output(spark, home, empty)
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(typed.writeStream.format("parquet").option("path", f"{home}/output").outputMode("append"), home)
+    finally:
+        spark.conf.set(STATE_STORE, provider)
+    if not _has_output(spark, home):
+        return to_bronze(spark.read.parquet(source), spec).limit(0)
+    ensure_namespace(spark, storage, spec.bronze_ns)
+    # The table only names the stream's files; dropping it leaves them in place.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=f"{home}/output", source="parquet")
+    return spark.read.table(table)
 
 
 def running_counts(
     spark: SparkSession,
-    source_dir: str,
-    pattern: str,
+    source: str,
     name: str,
     prepare,
     keys: list[Column],
@@ -95,14 +110,14 @@ def running_counts(
     one count per key, and each micro-batch overwrites the output with the
     full, updated result.
     """
-    home = stream_home(storage, name, f"{source_dir}|{pattern}")
-    counts = prepare(file_stream(spark, source_dir, pattern)).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    home = stream_home(storage, name, source)
+    counts = prepare(file_stream(spark, source)).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
     out = f"{home}/output"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), home)
-    empty_src = spark.read.option("pathGlobFilter", pattern).parquet(source_dir)
-    empty = prepare(empty_src).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    return _read_output(spark, home, empty)
+    if _has_output(spark, home):
+        return spark.read.parquet(out)
+    return prepare(spark.read.parquet(source)).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).limit(0)

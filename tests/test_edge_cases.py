@@ -86,17 +86,6 @@ def test_repeated_rate_key_doubles_trips(spark):
     assert stages.select("rate_rows", "pay_key", "kept").first() == (2, 1, True)
 
 
-def test_lookup_join_keeps_every_row_and_repeats_matches(spark):
-    from ridelake.operators.joins import checked_broadcast, is_small, lookup
-
-    trips = spark.createDataFrame([(1, 5), (2, 7), (3, None)], "trip_id int, rate int")
-    rates = spark.createDataFrame([(5, "a"), (5, "a2")], "rate_key int, rate_desc string")
-    assert is_small(rates, 2) and not is_small(rates, 1)
-    out = lookup(trips, checked_broadcast(rates), trips.rate == rates.rate_key, small=True)
-    got = sorted((r.trip_id, r.rate_desc) for r in out.collect())
-    assert got == [(1, "a"), (1, "a2"), (2, None), (3, None)]
-
-
 def test_stage_counts_equal_materialised_joins(spark):
     from ridelake.plans.extract import bronze_lookups
     from ridelake.plans.quality import reconcile, stage_counts
