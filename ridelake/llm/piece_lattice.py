@@ -135,7 +135,8 @@ def encode_pieces(
     ids, so no task holds the ids of all units of the corpus.
     """
     total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64(key, text), F.lit(max(1, total // chunk_bytes)))
+    chunks = max(1, total // chunk_bytes)
+    chunk = F.pmod(F.xxhash64(key, text), F.lit(chunks))
     dealt = docs.select(F.struct(*(carry or [key])).alias("row"), F.col(text).alias("text"), chunk.alias("chunk"))
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,9 @@ def encode_pieces(
 
     units = dealt.groupBy("chunk").applyInArrow(list_units, "chunk long, unit string")
     # A unit that very many chunks want is encoded once for every 256 of them.
-    wanted = units.groupBy("unit", F.floor(F.col("chunk") / 256).alias("part"))
+    # Each row becomes some twenty edges, so the rows are spread over more tasks than their size asks for.
+    spread = units.withColumn("part", F.floor(F.col("chunk") / 256)).repartition(4 * chunks, "unit", "part")
+    wanted = spread.groupBy("unit", "part")
     known = encode_units(wanted.agg(F.collect_list("chunk").alias("chunks")), table).select(F.explode("chunks").alias("chunk"), "unit", "ids")
 
     def encode(texts: pa.Table, lexicon: pa.Table) -> pa.Table:
