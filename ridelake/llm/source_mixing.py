@@ -144,7 +144,7 @@ def mix_sources(
         places.join(partial, same)
         .groupBy("source", "block", "extra", "order")
         .agg(F.sum("size").alias("size"))
-        .withColumn("share", (F.col("extra") - running) / F.col("size"))
+        .withColumn("share", (F.col("extra") - running) / F.nullif(F.col("size"), F.lit(0)))
         .where((F.col("share") > 0) & (F.col("share") <= 1))
         .select(F.col("source").alias("of"), F.col("block").alias("in"), F.col("order").alias("cut"), "share")
     )

@@ -188,6 +188,13 @@ def test_mix_meets_the_targets(docs, nothing, rows):
     assert source_mixing.mix_sources(nothing).count() == 0
 
 
+def test_documents_without_words_share_blocks_with_others(spark):
+    texts = [(i, "one two three" if i % 3 else None, f"s{i % 4}") for i in range(300)]
+    mixed = source_mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string"), blocks=4)
+    found = mixed.groupBy("row.source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    assert len(found) == 4 and all(abs(r["taken"] - r["target"]) <= 1 for r in found)
+
+
 def test_draws_are_split_evenly_and_once(spark):
     draws = spark.range(100).select((F.col("id") % 3).cast("string").alias("source"), F.col("id").alias("block"), F.lit(1).alias("copy"))
     split = source_mixing.split_among_shards(draws, 6, 0).collect()
