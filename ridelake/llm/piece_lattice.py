@@ -1,9 +1,16 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Texts are cut into units that no piece reaches across: a run of letters or of
-other characters with the spaces before it. Each distinct unit is encoded once.
-All its substrings are joined to the table of pieces, the matches are grouped by
-unit as the edges of a lattice, and a fold over the edges picks the path.
+Texts are cut into units that no piece reaches across. A task takes a few
+megabytes of texts at a time and encodes each distinct unit of these once:
+
+* substrings of at most a piece's length are joined to the table of pieces, one
+  character at a time, so that only beginnings of pieces grow further;
+* the matches are grouped by unit as the edges of a lattice;
+* Spark's ``aggregate`` folds a unit's edges into the bounds of its best path.
+
+Units travel to the fold and back within their task, ahead of the documents that
+use them. Nothing is shuffled, and memory depends on the length of the longest
+document only.
 
 The supported models are of the byte-pair kind, whose scores are the order in
 which pieces were learned. Their path is the one that merging in that order
@@ -15,26 +22,27 @@ in that order and keeps the bounds that are left. This gives the ids that the
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructField, StructType
 
-from ridelake.llm.arrays import pieces
+from ridelake.llm.arrays import pieces, slices, utf8
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 
-#: A fold keeps a unit's bounds as the bits of a long, so a unit has 62 characters at most.
-#: Longer runs of spaces are cut at multiples of the longest piece of spaces, which merging
-#: does too. A longer run of other characters is cut every 30, where the library would not.
-_LETTER = r"[^\W\d_²³¹¼½¾]"
-_OTHER = rf"(?:(?!{_LETTER})[^{SPACE}])"
-UNIT = f"{SPACE}{{16}}(?={SPACE}{{16}})|{SPACE}{{0,31}}(?:{_LETTER}{{1,30}}|{_OTHER}{{1,30}})|{SPACE}+"
+#: The fold keeps a unit's bounds as the bits of a long.
+MAX_UNIT = 62
+
+#: Bounds of a unit's path: every character's at first; an edge that spans exactly two parts merges them.
+BOUNDS = """aggregate(
+    edges, shiftleft(2L, length(unit)) - 1,
+    (bounds, e) -> if((bounds & e.ends) = e.ends AND bit_count(bounds & e.inner) = 1, bounds & ~e.inner, bounds))"""
 
 
 @dataclass(frozen=True)
@@ -54,68 +62,174 @@ class PieceTable:
         model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
         ids = range(model.get_piece_size())
         texts = [model.id_to_piece(i) for i in ids]
-        if any(SPACE in text.lstrip(SPACE) for text in texts):
-            raise ValueError("the model has pieces that reach over a space, which the lattice does not support")
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         special = frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
         return cls(texts, [round(-model.get_score(i)) for i in ids], byte_ids, special)
 
+    def visible(self) -> list[int]:
+        """Ids of the pieces that stand for their own text."""
+        hidden = self.special | set(self.byte_ids)
+        return [i for i in range(len(self.pieces)) if i not in hidden]
 
-def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
-    """``unit``, its ``ids`` and the ``chunks`` that want them, for distinct rows of ``unit`` and ``part``.
 
-    The table comes grouped by these two, and so do the edges without a shuffle of their own.
-    """
-    spark = units.sparkSession
-    hidden = table.special | set(table.byte_ids)
-    rows = [(p, r, i) for i, (p, r) in enumerate(zip(table.pieces, table.ranks)) if i not in hidden]
-    vocabulary = spark.createDataFrame(rows, "piece string, rank int, id int")
-    longest = max(len(row[0]) for row in rows)
-
-    size = F.length("unit")
-    starts = units.select("unit", "part", "chunks", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-    reach = F.least(F.lit(longest), size - F.col("start"))
-    spans = starts.select("unit", "part", "chunks", "start", F.explode(F.sequence(F.lit(1), reach)).alias("length"))
-    text = F.substring("unit", F.col("start") + 1, F.col("length"))
-    # As many rows as the model has pieces.
-    matched = spans.withColumn("piece", text).join(F.broadcast(vocabulary), "piece", "left")
-    edges = matched.where(F.col("id").isNotNull() | (F.col("length") == 1)).selectExpr(
-        "unit",
-        "part",
-        "chunks",
-        """struct(
-             coalesce(rank, 0) AS rank,
-             start,
-             shiftleft(1L, start) | shiftleft(1L, start + length) AS ends,
-             shiftleft(1L, start + length) - shiftleft(2L, start) AS inner,
-             coalesce(id, -1) AS id
-           ) AS edge""",
-    )
-    bounds = """aggregate(
-        edges, shiftleft(2L, length(unit)) - 1,
-        (bounds, e) -> if((bounds & e.ends) = e.ends AND bit_count(bounds & e.inner) = 1, bounds & ~e.inner, bounds))"""
-    path = "sort_array(transform(filter(edges, e -> (bounds & e.ends) = e.ends AND (bounds & e.inner) = 0), e -> struct(e.start, e.id)))"
-    byte_ids = f"array({','.join(map(str, table.byte_ids))})"
-    in_bytes = f"""transform(
-        sequence(1, octet_length(substring(unit, e.start + 1, 1))),
-        i -> {byte_ids}[cast(conv(hex(substring(encode(substring(unit, e.start + 1, 1), 'utf-8'), i, 1)), 16, 10) AS int)])"""
-    return (
-        edges.groupBy("unit", "part")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("chunks").alias("chunks"))
-        .selectExpr("unit", "chunks", "edges", f"{bounds} AS bounds")
-        .selectExpr("unit", "chunks", f"{path} AS path")
-        .selectExpr(
-            "unit",
-            "chunks",
-            f"""if(exists(path, e -> e.id < 0),
-                   flatten(transform(path, e -> if(e.id < 0, {in_bytes}, array(e.id)))),
-                   path.id) AS ids""",
-        )
-    )
-
-
-def _units(text: str | None) -> list[str]:
-    return re.findall(UNIT, SPACE + text.replace(" ", SPACE), re.DOTALL) if text else []
+@dataclass(frozen=True)
+class Strings:
+    """Strings that lie one after another, with the code points of all and each string's offset in these."""
+
+    data: np.ndarray
+    points: np.ndarray
+    first_byte: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Strings":
+        data, offsets = utf8(texts)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        first_byte = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        return cls(data, points, first_byte, np.searchsorted(first_byte, offsets))
+
+    def owner(self) -> np.ndarray:
+        """The string that each character belongs to."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
+    def cut(self, starts: np.ndarray) -> pa.Array:
+        """The strings that begin at the characters ``starts`` and reach to the next one."""
+        offsets = self.first_byte[np.append(starts, len(self.points))]
+        return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(self.data))
+
+
+@dataclass(frozen=True)
+class Prefixes:
+    """Beginnings of the pieces of two characters or more, keyed by (shorter beginning, next character)."""
+
+    codes: np.ndarray
+    adjacent: np.ndarray
+    keys: np.ndarray
+    nodes: np.ndarray
+    ranks: np.ndarray
+    longest: int
+
+    @classmethod
+    def of(cls, table: PieceTable) -> "Prefixes":
+        ranks = {table.pieces[i]: table.ranks[i] for i in table.visible() if len(table.pieces[i]) > 1}
+        letters = sorted(set("".join(ranks)))
+        node = {letter: code for code, letter in enumerate(letters, 1)}
+        codes = np.zeros(0x110000, np.int64)
+        codes[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
+        width = len(letters) + 1
+        adjacent = np.zeros((width, width), bool)
+        rows = {}
+        for piece in ranks:
+            for size in range(2, len(piece) + 1):
+                adjacent[node[piece[size - 2]], node[piece[size - 1]]] = True
+                number = node.setdefault(piece[:size], len(node) + 1)
+                rows[node[piece[: size - 1]] * width + node[piece[size - 1]]] = number
+        keys = np.array(sorted(rows), np.int64)
+        ranked = np.full(len(node) + 1, -1, np.int64)
+        ranked[[node[piece] for piece in ranks]] = list(ranks.values())
+        return cls(codes, adjacent, keys, np.array([rows[key] for key in keys.tolist()], np.int64), ranked, max(map(len, ranks)))
+
+    def edges(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and rank of all pieces in a row of characters, of which ``left`` are left in a character's unit."""
+        start, found = np.arange(len(codes)), []
+        node = codes
+        for size in range(2, self.longest + 1):
+            inside = left[start] >= size
+            start, node = start[inside], node[inside]
+            key = node * len(self.adjacent) + codes[start + size - 1]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            hit = self.keys[at] == key
+            start, node = start[hit], self.nodes[at[hit]]
+            whole = self.ranks[node] >= 0
+            found.append((start[whole], start[whole] + size, self.ranks[node[whole]]))
+        starts, ends, ranks = map(np.concatenate, zip(*found))
+        return starts, ends, ranks
+
+    def merged(self, codes: np.ndarray) -> np.ndarray:
+        """Where the parts begin that merging leaves of a unit too long for the fold."""
+        starts, ends, ranks = self.edges(codes, np.arange(len(codes), 0, -1))
+        order = np.lexsort((starts, ranks))
+        following, bound = list(range(1, len(codes) + 2)), np.ones(len(codes), bool)
+        for start, end in zip(starts[order].tolist(), ends[order].tolist()):
+            middle = following[start]
+            if bound[start] and middle < end and following[middle] == end:
+                following[start], bound[middle] = end, False
+        return np.flatnonzero(bound)
+
+    def units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All units of the texts, in order, and each text's offset in them."""
+        spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), " ", SPACE)
+        before = pc.if_else(pc.equal(spaced, ""), "", SPACE).cast(pa.large_string())
+        strings = Strings.of(pc.binary_join_element_wise(before, spaced, pa.scalar("", pa.large_string())))
+        codes = self.codes[strings.points]
+        begins = np.ones(len(codes) + 1, bool)
+        begins[1:-1] = ~self.adjacent[codes[:-1], codes[1:]]
+        begins[strings.offsets] = True
+        starts = np.flatnonzero(begins)
+        for i in np.flatnonzero(np.diff(starts) > MAX_UNIT):
+            begins[starts[i] + self.merged(codes[starts[i] : starts[i + 1]])] = True
+        starts = np.flatnonzero(begins[:-1])
+        return strings.cut(starts), np.searchsorted(starts, strings.offsets)
+
+    def lattices(self, units: pa.Array) -> pa.Array:
+        """Each unit's edges in merge order, as bits: both ends, and the bounds between them."""
+        strings = Strings.of(units)
+        owner = strings.owner()
+        left = strings.offsets[1:][owner] - np.arange(len(owner))
+        starts, ends, ranks = self.edges(self.codes[strings.points], left)
+        unit = owner[starts]
+        first, last = starts - strings.offsets[unit], ends - strings.offsets[unit]
+        order = np.argsort((unit * (self.ranks.max() + 1) + ranks) * (MAX_UNIT + 2) + first)
+        first, last = np.int64(1) << first[order], np.int64(1) << last[order]
+        edges = pa.StructArray.from_arrays([pa.array(first | last), pa.array(last - 2 * first)], ["ends", "inner"])
+        bounds = np.searchsorted(unit[order], np.arange(len(units) + 1))
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), edges)
+
+
+@dataclass(frozen=True)
+class Ids:
+    """Ids by piece, and the bytes that each id stands for."""
+
+    pieces: pa.Array
+    ids: np.ndarray
+    byte_ids: np.ndarray
+    values: pa.Array
+
+    @classmethod
+    def of(cls, table: PieceTable) -> "Ids":
+        visible = table.visible()
+        values = [piece.replace(SPACE, " ").encode() for piece in table.pieces]
+        for byte, i in enumerate(table.byte_ids):
+            values[i] = bytes([byte])
+        for i in table.special:
+            values[i] = b""
+        texts = pa.array([table.pieces[i] for i in visible], pa.large_string())
+        return cls(texts, np.array(visible, np.int32), np.array(table.byte_ids, np.int32), pa.array(values, pa.large_binary()))
+
+    def along(self, units: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units along their paths, and each unit's offset in them. Characters that are no piece go by bytes."""
+        strings = Strings.of(units)
+        owner = strings.owner()
+        starts = np.flatnonzero(bounds[owner] >> (np.arange(len(owner)) - strings.offsets[owner]) & 1)
+        parts = strings.cut(starts)
+        place = pc.fill_null(pc.index_in(parts, value_set=self.pieces), -1).to_numpy(zero_copy_only=False)
+        size = pc.binary_length(parts).to_numpy(zero_copy_only=False)
+        count = np.where(place < 0, size, 1)
+        ids = np.repeat(self.ids[place], count)
+        ids[np.repeat(place < 0, count)] = self.byte_ids[strings.data[np.repeat(place < 0, size)]]
+        return ids, np.append(0, np.cumsum(count))[np.searchsorted(starts, strings.offsets)]
+
+    def decoded(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids stand for; bytes that are no UTF-8 become U+FFFD."""
+        size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.append(0, np.cumsum(size)).astype(np.int64))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, self.values.take(ids.flatten())), pa.scalar(b"", pa.large_binary()))
+        # The space that encoding put before the text.
+        joined = pc.replace_substring_regex(joined, r"\A ", "", max_replacements=1)
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 def encode_pieces(
@@ -125,85 +239,73 @@ def encode_pieces(
     key: str = "doc_id",
     carry: list[str] | None = None,
     decode: bool = False,
-    chunk_bytes: int = 8 << 20,
+    chunk_bytes: int = 4 << 20,
 ) -> DataFrame:
     """The piece ids of each whole text as ``ids``, beside the columns ``carry`` (default: ``key``) as struct ``row``.
 
     With ``decode``, the text that the ids stand for comes as ``decoded``. NULL and
-    empty texts have no pieces. Documents are dealt into chunks of about
-    ``chunk_bytes`` bytes; each chunk lists its distinct units and gets back their
-    ids, so no task holds the ids of all units of the corpus.
+    empty texts have no pieces. Units are encoded once for every ``chunk_bytes``
+    bytes of texts.
     """
-    total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = max(1, total // chunk_bytes)
-    chunk = F.pmod(F.xxhash64(key, text), F.lit(chunks))
-    dealt = docs.select(F.struct(*(carry or [key])).alias("row"), F.col(text).alias("text"), chunk.alias("chunk"))
+    context = docs.sparkSession.sparkContext
+    prefixes, numbers = context.broadcast(Prefixes.of(table)), context.broadcast(Ids.of(table))
+    texts = docs.select(F.struct(*(carry or [key])).alias("row"), F.col(text).alias("text"))
+    row = texts.schema["row"].dataType
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[str] = set()
+        """Of every chunk, first its distinct units with their edges, then its documents as numbers of units."""
+        names = ["row", "unit", "edges", "units"]
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                for words in piece.column("text").to_pylist():
-                    found.update(_units(words))
-            chunk = batch.column("chunk")[0].as_py()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([chunk] * len(found), pa.int64()), pa.array(list(found), pa.string())], ["chunk", "unit"]
-        )
-
-    units = dealt.groupBy("chunk").applyInArrow(list_units, "chunk long, unit string")
-    # A unit that very many chunks want is encoded once for every 256 of them.
-    # Each row becomes some twenty edges, so the rows are spread over more tasks than their size asks for.
-    spread = units.withColumn("part", F.floor(F.col("chunk") / 256)).repartition(4 * chunks, "unit", "part")
-    wanted = spread.groupBy("unit", "part")
-    known = encode_units(wanted.agg(F.collect_list("chunk").alias("chunks")), table).select(F.explode("chunks").alias("chunk"), "unit", "ids")
-
-    def encode(texts: pa.Table, lexicon: pa.Table) -> pa.Table:
-        number = {unit: i for i, unit in enumerate(lexicon["unit"].to_pylist())}
-        ids = lexicon["ids"].combine_chunks()
-        if isinstance(ids, pa.ChunkedArray):
-            ids = pa.concat_arrays(ids.chunks) if ids.num_chunks else pa.array([], pa.list_(pa.int32()))
-        size, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
-        first = np.cumsum(size) - size
-        out = []
-        for batch in texts.to_batches():
-            for piece in pieces(batch, "text"):
-                found = [[number[unit] for unit in _units(words)] for words in piece.column("text").to_pylist()]
-                counts = np.array([len(units) for units in found])
-                unit = np.fromiter((i for units in found for i in units), np.int64, counts.sum())
-                ends = np.cumsum(size[unit])
-                source = np.arange(ends[-1] if len(unit) else 0) + np.repeat(first[unit] - (ends - size[unit]), size[unit])
-                bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat[source].astype(np.int32)))
-                columns = {"row": piece.column("row"), "ids": lists}
-                if decode:
-                    columns["decoded"] = _decoded(lists, values.value)
-                out.append(pa.RecordBatch.from_pydict(columns))
-        return pa.Table.from_batches(out)
-
-    values = docs.sparkSession.sparkContext.broadcast(_values(table))
-    schema = dealt.select("row").schema.add("ids", ArrayType(IntegerType()))
-    if decode:
-        schema = schema.add("decoded", "string")
-    return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(encode, schema)
-
-
-def _values(table: PieceTable) -> list[bytes]:
-    """The bytes that each id stands for."""
-    value = [p.replace(SPACE, " ").encode() for p in table.pieces]
-    for byte, i in enumerate(table.byte_ids):
-        value[i] = bytes([byte])
-    for i in table.special:
-        value[i] = b""
-    return value
-
-
-def _decoded(ids: pa.ListArray, value: list[bytes]) -> pa.Array:
-    texts = []
-    for row in ids:
-        joined = b"".join([value[i] for i in row.values.to_numpy().tolist()]) if row.is_valid else b""
-        # The space that encoding put before the text.
-        texts.append(joined.removeprefix(b" ").decode(errors="replace"))
-    return pa.array(texts, pa.string())
+            for chunk in pieces(batch, "text", chunk_bytes):
+                units, offsets = prefixes.value.units(chunk["text"])
+                distinct = units.dictionary_encode()
+                words, edges = distinct.dictionary, prefixes.value.lattices(distinct.dictionary)
+                used = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), distinct.indices)
+                rows = chunk["row"]
+                absent = [pa.nulls(len(words), rows.type), pa.nulls(len(words), used.type)]
+                yield pa.RecordBatch.from_arrays([absent[0], words.cast(pa.string()), edges, absent[1]], names)
+                absent = [pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), edges.type)]
+                yield pa.RecordBatch.from_arrays([rows, *absent, used], names)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon: list[pa.RecordBatch] = []
+        known = None
+        for batch in batches:
+            is_unit = batch["unit"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(is_unit)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                if end > start and is_unit[start]:
+                    if known:
+                        lexicon, known = [], None
+                    lexicon.append(part)
+                    continue
+                if not known:
+                    words = pa.concat_arrays([pa.array([], pa.string()), *(x["unit"] for x in lexicon)])
+                    bounds = np.concatenate([np.zeros(0, np.int64), *(x["bounds"].to_numpy() for x in lexicon)])
+                    known = numbers.value.along(words, bounds)
+                for piece in slices(part, pc.list_value_length(part["units"]), 1 << 18):
+                    columns = {"row": piece["row"], "ids": _gathered(piece["units"], *known)}
+                    if decode:
+                        columns["decoded"] = numbers.value.decoded(columns["ids"])
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    def beside_row(columns: str) -> StructType:
+        return StructType([StructField("row", row), *StructType.fromDDL(columns).fields])
+
+    listed = texts.mapInArrow(list_units, beside_row("unit string, edges array<struct<ends: long, inner: long>>, units array<int>"))
+    folded = listed.select("row", "unit", "units", F.expr(BOUNDS).alias("bounds"))
+    return folded.mapInArrow(encode, beside_row("ids array<int>, decoded string" if decode else "ids array<int>"))
+
+
+def _gathered(units: pa.ListArray, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Lists of units as lists of these units' ids."""
+    unit = units.flatten().to_numpy()
+    size = np.diff(offsets)[unit]
+    ends = np.append(0, np.cumsum(size))
+    source = np.arange(ends[-1]) + np.repeat(offsets[unit] - ends[:-1], size)
+    bounds = ends[np.append(0, np.cumsum(pc.list_value_length(units).to_numpy()))]
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids[source]))
 
 
 def decode_pieces(encoded: DataFrame, table: PieceTable, ids: str = "ids") -> DataFrame:
@@ -211,11 +313,11 @@ def decode_pieces(encoded: DataFrame, table: PieceTable, ids: str = "ids") -> Da
 
     Special pieces stand for nothing; bytes that are no UTF-8 become U+FFFD.
     """
-    values = encoded.sparkSession.sparkContext.broadcast(_values(table))
+    numbers = encoded.sparkSession.sparkContext.broadcast(Ids.of(table))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("decoded", _decoded(batch.column(ids), values.value))
+            yield batch.append_column("decoded", numbers.value.decoded(batch.column(ids)))
 
     return encoded.mapInArrow(decode, StructType(encoded.schema.fields[:]).add("decoded", "string"))
 
