@@ -24,6 +24,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (configured or f"{Storage.of(spark).root}/_checkpoints").rstrip("/")
 
 
+def _discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _step(ranks: DataFrame, trans: DataFrame, n: int, damping: float, dangling: float) -> DataFrame:
     side = ranks.select(F.col("node").alias("src"), "rank")
     contrib = (
@@ -59,6 +65,7 @@ def pagerank(
     largest change and the mass on dangling nodes, which the next step uses
     as a constant. Each step shrinks the distance to the result by ``damping``,
     which bounds the number of steps; a graph that exceeds the bound raises.
+    Only the last ranks, which the result reads, stay in the checkpoint folder.
     """
     spark = edges.sparkSession
     work = f"{checkpoint_dir(spark)}/pagerank-{uuid.uuid4().hex}"
@@ -92,5 +99,7 @@ def pagerank(
         ).first()
         ranks = written.drop("r0")
         if moved <= tol:
+            for finished in ("transitions", "nodes", f"ranks-{(step + 1) % 2}"):
+                _discard(spark, f"{work}/{finished}")
             return ranks.select("node", "rank")
     raise ArithmeticError(f"ranks still move by {moved} after {step + 1} steps; tol is too small for double precision")

@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from ridelake.functions.casting import blank_to_null, to_double, to_int, to_text, to_timestamp
 from ridelake.plans.feeds import CODE_TEXT, DOUBLE, INT, KEEP, TEXT, TIME, FeedSpec
+from ridelake.sources.files import read_csv
 
 # Characters that cannot appear in a stored column name; each becomes '_'.
 UNSAFE_NAME_CHARS = r"[ ,;{}()\n\t=]"
@@ -128,15 +129,21 @@ def lookup_rows(lookups: Lookups, feed: str) -> DataFrame:
     return pay.unionByName(rate)
 
 
-def bronze_from_csv(spark, path: str, spec: FeedSpec, check_headers: bool = False) -> DataFrame:
+def bronze_from_csv(
+    spark: SparkSession, path: str, spec: FeedSpec, infer: bool = False, check_headers: bool = False, line_breaks: bool = False
+) -> DataFrame:
     """Type a feed landed as headered CSV files into its bronze shape.
 
-    Every field is read as text (no inference pass over the data) and typed
-    by the feed's rules; ``trip_id`` becomes a bigint. Files are mapped to
-    the header by position unless ``check_headers`` asks Spark to verify each
-    file's header against the first one.
+    Every field is read as text and typed by the feed's rules; ``trip_id`` becomes
+    a bigint. With ``infer``, for feeds whose rules expect typed columns, a first
+    pass finds each column's type from its fields in all files; times are wall-clock
+    times. Files are mapped to the header by position unless ``check_headers`` asks
+    Spark to verify each file's header against the first one.
     """
-    from ridelake.sources.files import read_csv
-
-    raw = read_csv(spark, path, check_headers=check_headers)
+    schema = None
+    if infer:
+        inferred = read_csv(spark, path, infer=True, check_headers=check_headers, line_breaks=line_breaks).schema
+        times = (DateType, TimestampType)
+        schema = StructType([StructField(f.name, TimestampNTZType() if isinstance(f.dataType, times) else f.dataType) for f in inferred])
+    raw = read_csv(spark, path, check_headers=check_headers, schema=schema, line_breaks=line_breaks)
     return to_bronze(raw, spec).withColumn("trip_id", F.col("trip_id").try_cast("bigint"))

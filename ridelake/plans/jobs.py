@@ -27,8 +27,8 @@ from ridelake.plans.transform import clean_rules, refine_trips
 from ridelake.streaming import feeds as feeds_stream
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.plans.pipeline import FeedInputs
-from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_layer, write_table
-from ridelake.sources.files import file_inventory, read_path
+from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, sql, write_layer, write_table
+from ridelake.sources.files import file_inventory, read_csv, read_path
 
 
 def _publish_lookups(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
@@ -65,6 +65,34 @@ def extract_fhv(spark: SparkSession, folder: str) -> DataFrame:
     return _extract(spark, folder, FHV)
 
 
+def extract_csv_feed(spark: SparkSession, path: str, spec: FeedSpec, **reading: bool) -> DataFrame:
+    """Type a feed landed as headered CSV files and publish its bronze table.
+
+    ``reading`` goes to ``extract.bronze_from_csv``.
+    """
+    storage = Storage.of(spark)
+    ensure_namespace(spark, storage, spec.bronze_ns)
+    write_table(extract.bronze_from_csv(spark, path, spec, **reading), spec.bronze_name, storage)
+    return read_table(spark, spec.bronze_name)
+
+
+def extract_csv_lookups(spark: SparkSession, payments: str, rates: str, zones: str) -> DataFrame:
+    """Type the lookups from their headered CSV files and publish them as bronze tables.
+
+    Returns one (lookup, code, description) row per row of each file.
+    """
+    payment_raw, rate_raw, zones_raw = (read_csv(spark, path, line_breaks=True) for path in (payments, rates, zones))
+    storage = Storage.of(spark)
+    for spec in (YELLOW, GREEN):
+        typed = extract.bronze_lookups(payment_raw, rate_raw, spec)
+        write_layer(spark, storage, spec.bronze_ns, {"payment_ref": typed.payment, "rate_code_ref": typed.rate})
+    write_layer(spark, storage, YELLOW.bronze_ns, {"zone_ref": extract.typed_zones(zones_raw)})
+    zone_rows = read_table(spark, f"{YELLOW.bronze_ns}.zone_ref").select(
+        F.lit("zone").alias("lookup"), F.col("LocationID").alias("code"), F.col("Zone").alias("description")
+    )
+    return extract.lookup_rows(pipeline.stored_lookups(spark, YELLOW), YELLOW.name).drop("feed").unionByName(zone_rows)
+
+
 def _transform(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     storage = Storage.of(spark)
     silver = FeedInputs(spark, folder).silver(spec)
@@ -691,3 +719,18 @@ def fhv_silver(spark: SparkSession, folder: str) -> DataFrame:
     silver = add_calendar(trips.select(*columns).withColumns(bases), "pickup_datetime", "dropOff_datetime")
     write_layer(spark, storage, FHV.silver_ns, {FHV.silver_table: silver}, replace=True)
     return read_table(spark, FHV.silver_name)
+
+
+PAID_TRIPS = "select * from clean_yellow_df where total_amount > 0 and total_amount < 1000"
+
+
+def sql_on_stored_trips(spark: SparkSession, folder: str, text: str = PAID_TRIPS, **results: DataFrame) -> DataFrame:
+    """Rows that an analyst's SQL text selects from stored tables and named intermediate results.
+
+    The bronze yellow table is brought up to date first. ``clean_yellow_df`` stands
+    for its trips with two to five passengers over 1 to 1000 miles; ``results`` adds
+    further names.
+    """
+    trips = extract_yellow(spark, folder)
+    clean = trips.where("passenger_count > 1 and passenger_count < 6 and trip_distance between 1 and 1000")
+    return sql(spark, text, **{"clean_yellow_df": clean, **results})

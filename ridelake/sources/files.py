@@ -49,15 +49,19 @@ def read_csv(
     infer: bool = False,
     check_headers: bool = False,
     schema=None,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read a directory of headered CSV files.
 
     Without ``infer`` every column is text. Files are mapped to the first
     header by position; ``check_headers`` makes Spark compare each file's
     header with the schema and raise on a mismatch instead. A declared
-    ``schema`` avoids the extra inference pass over the data.
+    ``schema`` avoids the extra inference pass over the data. A quote inside a
+    quoted field is doubled. With ``line_breaks`` quoted fields may span lines,
+    for which each file is read by one task.
     """
     reader = spark.read.option("header", True).option("enforceSchema", not check_headers)
+    reader = reader.option("escape", '"').option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
