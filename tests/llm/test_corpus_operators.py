@@ -145,6 +145,31 @@ def test_near_copies_share_a_class(docs, nothing, rows):
     assert minhash_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_are_found_in_large_families(spark):
+    # Made-up texts: an original with 1,000 edited copies that are less like each other, and
+    # 200 texts of one template, 40 of which have a near copy.
+    rng = random.Random(3)
+
+    def edited(words, edits):
+        changed = list(words)
+        for at in rng.sample(range(5, len(words) - 5, 10), edits):
+            changed[at] = f"w{rng.randrange(10**9)}"
+        return changed
+
+    original, template = ([f"{name}{n}" for n in range(400)] for name in "ot")
+    family = [edited(template, 10) for _ in range(200)]
+    groups = [[edited(original, 6) for _ in range(1000)] + [original]] + [[words] for words in family]
+    for group in groups[1:41]:
+        group.append(edited(group[0], 1))
+    texts = [(n, " ".join(words)) for n, group in enumerate(groups) for words in group]
+    rng.shuffle(texts)
+    rows = [(i, text) for i, (_, text) in enumerate(texts)]
+    found = by_id(minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    first = {}
+    for i, (n, _) in enumerate(texts):
+        assert found[i]["class_id"] == first.setdefault(n, i)
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 
