@@ -157,19 +157,17 @@ def learn_languages(
     key: str = "doc_id",
     depth: int = 3,
     sample_rows: int = 3000,
-    max_languages: int = 64,
 ) -> ContextTrees | None:
     """Learn a context tree for each value of ``lang``; None if no row has one.
 
-    The classifier is fitted on a bounded sample: about ``sample_rows`` rows of
-    each of the ``max_languages`` most frequent labels, picked by a hash of
-    ``key`` so that reruns learn the same trees. Rows with a NULL label or text
-    teach nothing.
+    The classifier is fitted on about ``sample_rows`` rows of each label, picked by
+    a hash of ``key`` so that reruns learn the same trees. Rows with a NULL label
+    or text teach nothing.
     """
     labelled = docs.select(
         F.col(key).cast("string").alias("key"), F.col(lang).alias("lang"), F.lower(text).alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    found = labelled.groupBy("lang").count().collect()
     if not found:
         return None
     found.sort(key=lambda row: row["lang"])

@@ -75,6 +75,16 @@ def test_language_is_found_in_held_out_texts(docs, nothing, rows):
     assert {r[0] for r in identify_language(docs, None).select("lang_pred").collect()} == {"und"}
 
 
+def test_every_label_is_learned(spark):
+    # Made-up languages, each with three letters of its own.
+    rng = random.Random(5)
+    texts = [(n, "".join(rng.choices([chr(0x4E00 + 3 * n + k) for k in range(3)], k=40))) for n in range(80) for _ in range(3)]
+    rows = [(i, text, f"l{n:02}") for i, (n, text) in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_language(labelled, learn_languages(labelled))
+    assert found.where("lang_pred != row.lang OR bits_per_byte >= 8").count() == 0
+
+
 def test_code_lengths_are_those_of_the_context_tree():
     import numpy as np
     import pyarrow as pa
