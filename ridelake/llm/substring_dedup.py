@@ -1,8 +1,8 @@
-"""Removing repeated passages by parsing documents against the corpus before them.
+"""Removing repeated passages by matching runs of words with the corpus before them.
 
-As in a relative Lempel-Ziv parse, a document is a sequence of factors:
-stretches that occur earlier in the corpus, and new words between them. A factor
-counts from ``WINDOW`` words on and is then a duplicate span.
+Every run of ``WINDOW`` words that occurs earlier in the corpus is a match, and
+matches that begin at neighbouring words form one passage. Longest matches are
+not searched for: a passage of ``WINDOW`` words or more consists of such runs.
 
 The reference is an index of all runs of ``WINDOW`` words, cut into blocks. A
 run's block follows from its words alone: from its lowest-hashed phrase of
@@ -10,8 +10,8 @@ run's block follows from its words alone: from its lowest-hashed phrase of
 there together. Runs around a very frequent phrase are spread by their own hashes
 instead, so no block holds all surroundings of, say, a common line. Each block
 finds the runs that begin earlier elsewhere; runs that follow one another are
-one factor, whichever blocks found them. This settles the factors' boundaries
-exactly: the first and last word of a factor are those of its outermost runs.
+one passage, whichever blocks found them. This settles the passages' boundaries
+exactly: the first and last word of a passage are those of its outermost runs.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def duplicate_spans(
     blocks = np.uint64(max(1, total // block_bytes))
     spread = frequent_phrases(docs, text, frequent)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, text, UNIT_BYTES):
                 words, at, hashes, lowest = _windows(piece.column(text))
@@ -160,7 +160,7 @@ def duplicate_spans(
 
     packed = docs.sparkSession.createDataFrame([], INDEX_SCHEMA).toArrow().schema
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(key, text).alias("place"), F.col(text))
-    index = rows.mapInArrow(parse, INDEX_SCHEMA)
+    index = rows.mapInArrow(list_windows, INDEX_SCHEMA)
     return index.groupBy("block").applyInArrow(find, "place long, word int, windows int")
 
 
