@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ridelake.llm.arrays import Words, mix, pieces, run_hashes
+from ridelake.llm.arrays import Words, joined, mix, pieces, run_hashes
 
 WINDOW = 20
 PHRASE = 5
@@ -189,25 +189,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 np.add.at(change, begin + spans.field("windows").to_numpy() + WINDOW - 1, -1)
                 kept = np.cumsum(change[:-1]) == 0
                 removed = np.concatenate([[0], np.cumsum(~kept)])[words.bounds]
-                columns = [piece.column("id"), pa.array(words.counts), pa.array(np.diff(removed)), _joined(words, kept)]
+                columns = [piece.column("id"), pa.array(words.counts), pa.array(np.diff(removed)), joined(words, kept)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept_text"])
 
     schema = rows.select("id").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
     cleaned = rows.join(spans, "place", "left").select("id", "text", "spans").mapInArrow(cut, schema)
     return cleaned.withColumnRenamed("id", key)
-
-
-def _joined(words: Words, kept: np.ndarray) -> pa.Array:
-    """The kept words of each text, joined by one space."""
-    at = np.flatnonzero(kept)
-    bounds = np.searchsorted(at, words.bounds)
-    last = np.zeros(len(at), bool)
-    last[bounds[1:][np.diff(bounds) > 0] - 1] = True
-    # A kept word takes along the separator behind it, unless it is its text's last.
-    lengths = words.ends[at] - words.starts[at] + ~last
-    ends = np.cumsum(lengths)
-    source = np.arange(ends[-1] if len(at) else 0) + np.repeat(words.starts[at] - (ends - lengths), lengths)
-    joined = words.data[np.minimum(source, len(words.data) - 1)] if len(source) else np.zeros(0, np.uint8)
-    joined[ends[~last] - 1] = 0x20
-    offsets = np.concatenate([[0], ends])[bounds].astype(np.int32)
-    return pa.StringArray.from_buffers(len(words.counts), pa.py_buffer(offsets), pa.py_buffer(joined))
