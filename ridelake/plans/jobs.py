@@ -21,7 +21,7 @@ from ridelake.operators import sampling, sketches
 from ridelake.operators.filters import apply_rules
 from ridelake.operators.graph import checkpoint_dir, pagerank
 from ridelake.operators.models import fit_predict_classifier, fit_predict_regression, seasonal_median_forecast
-from ridelake.plans import aggregate, extract, pipeline, quality, reports
+from ridelake.plans import aggregate, extract, incremental, movements, pipeline, quality, reports
 from ridelake.plans.extract import to_bronze
 from ridelake.plans.transform import clean_rules, refine_trips
 from ridelake.streaming import feeds as feeds_stream
@@ -490,7 +490,9 @@ def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.01,
     code several times, which repeats the trip; each repeat has its own draw.
     """
     inputs = FeedInputs(spark, folder)
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    # Files in different folders of the feed may share a name.
+    file = F.substring_index("_metadata.file_path", f"{YELLOW.raw_table}.{inputs.raw.fmt}", -1)
+    place = F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row"))
     bronze = to_bronze(inputs.raw_feed(YELLOW).withColumn("_place", place), YELLOW)
     lookups = inputs.lookups(YELLOW)
     code, text = lookups.rate_cols
@@ -715,7 +717,7 @@ def fhv_silver(spark: SparkSession, folder: str) -> DataFrame:
     columns = trips.columns
     for zone in ("PUlocationID", "DOlocationID"):
         trips = trips.join(known.select(F.col("LocationID").alias(zone)), zone, "left_semi")
-    bases = {name: normalize_base(name) for name in ("dispatching_base_num", "Affiliated_base_number")}
+    bases = {name: F.nullif(normalize_base(name), F.lit("")) for name in ("dispatching_base_num", "Affiliated_base_number")}
     silver = add_calendar(trips.select(*columns).withColumns(bases), "pickup_datetime", "dropOff_datetime")
     write_layer(spark, storage, FHV.silver_ns, {FHV.silver_table: silver}, replace=True)
     return read_table(spark, FHV.silver_name)
@@ -727,10 +729,48 @@ PAID_TRIPS = "select * from clean_yellow_df where total_amount > 0 and total_amo
 def sql_on_stored_trips(spark: SparkSession, folder: str, text: str = PAID_TRIPS, **results: DataFrame) -> DataFrame:
     """Rows that an analyst's SQL text selects from stored tables and named intermediate results.
 
-    The bronze yellow table is brought up to date first. ``clean_yellow_df`` stands
-    for its trips with two to five passengers over 1 to 1000 miles; ``results`` adds
-    further names.
+    ``clean_yellow_df`` stands for the bronze yellow trips with two to five
+    passengers over 1 to 1000 miles; ``results`` adds further names. Stored tables
+    stay as they are; only a missing bronze table of the folder is published first.
     """
-    trips = extract_yellow(spark, folder)
+    trips = pipeline.stored_bronze(spark, folder, YELLOW, Storage.of(spark))
     clean = trips.where("passenger_count > 1 and passenger_count < 6 and trip_distance between 1 and 1000")
     return sql(spark, text, **{"clean_yellow_df": clean, **results})
+
+
+def load_new_yellow_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the silver yellow table kept by file up to date with the files that have landed since the last run."""
+    inputs = FeedInputs(spark, folder)
+    incremental.load_new_files(inputs.raw_feed(YELLOW), inputs.lookups(YELLOW), YELLOW, Storage.of(spark))
+    return incremental.silver_rows(spark, YELLOW)
+
+
+# -- taxis in time and place --------------------------------------------------------
+
+
+def fleet_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """The greatest number of taxis of each feed on a trip at the same moment of each day."""
+    inputs = FeedInputs(spark, folder)
+    trips = [movements.timed_trips(inputs.bronze(s), s).withColumn("feed", F.lit(s.name)) for s in (YELLOW, GREEN)]
+    return movements.fleet_in_use(reports.union_all(trips))
+
+
+def since_last_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    """For each yellow pickup, how long ago a yellow taxi last became free in the same zone."""
+    inputs = FeedInputs(spark, folder)
+    trips = movements.timed_trips(
+        inputs.bronze(YELLOW), YELLOW, to_int(YELLOW.pickup_zone).alias("pu_zone"), to_int(YELLOW.dropoff_zone).alias("do_zone")
+    )
+    return movements.since_last_dropoff(trips, movements.known_zones(inputs.zones()))
+
+
+def locate_green_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones of green trips, which record only positions: those with the nearest centres of yellow pickups."""
+    inputs = FeedInputs(spark, folder)
+    centres = movements.zone_centres(inputs.bronze(YELLOW), movements.known_zones(inputs.zones()))
+    return movements.locate_trips(inputs.bronze(GREEN), centres)
+
+
+def link_double_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips recorded twice under different ids, as pairs of ids."""
+    return movements.double_records(movements.positioned_records(FeedInputs(spark, folder).bronze(YELLOW)))

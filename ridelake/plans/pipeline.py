@@ -13,10 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans import aggregate, extract, transform
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
-from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, write_layer, write_table
+from ridelake.sources.catalog import (
+    Storage,
+    ensure_namespace,
+    read_table,
+    replace_table,
+    set_property,
+    table_property,
+    write_layer,
+    write_table,
+)
 from ridelake.sources.files import RawTables
 
 STAGES = ("lookups", "bronze", "silver", "report")
+#: Table property with the landing folder that a table was made from.
+SOURCE = "ridelake.source"
 
 
 class FeedInputs:
@@ -76,9 +87,18 @@ def publish_lookups(spark: SparkSession, inputs: FeedInputs, spec: FeedSpec, sto
 
 
 def publish_bronze(spark: SparkSession, inputs: FeedInputs, spec: FeedSpec, storage: Storage) -> str:
-    """Type the raw feed and store it as the bronze trip table."""
+    """Type the raw feed and store it as the bronze trip table, which notes the folder it comes from."""
     ensure_namespace(spark, storage, spec.bronze_ns)
-    return write_table(inputs.bronze(spec), spec.bronze_name, storage)
+    location = write_table(inputs.bronze(spec), spec.bronze_name, storage)
+    set_property(spark, spec.bronze_name, SOURCE, inputs.raw.folder)
+    return location
+
+
+def stored_bronze(spark: SparkSession, folder: str, spec: FeedSpec, storage: Storage) -> DataFrame:
+    """The bronze trip table as stored; it is published only if there is none of this folder yet."""
+    if table_property(spark, spec.bronze_name, SOURCE) != folder:
+        publish_bronze(spark, FeedInputs(spark, folder), spec, storage)
+    return read_table(spark, spec.bronze_name)
 
 
 def stored_lookups(spark: SparkSession, spec: FeedSpec) -> extract.Lookups:

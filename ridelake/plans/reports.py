@@ -207,13 +207,15 @@ def green_trip_type_by_month(green_trips: DataFrame) -> DataFrame:
 
 
 def daily_takings_rank(trips: DataFrame) -> DataFrame:
+    # Sums of decimals do not depend on the order of the trips, so equal takings stay equal.
+    amount = F.col("total_amount").try_cast("decimal(28,8)")
     daily = (
         trips.where(F.col("pickup_at").isNotNull())
         .groupBy("feed", F.to_date("pickup_at").alias("pickup_date"))
-        .agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("takings"))
+        .agg(F.coalesce(F.sum(amount), F.lit(0)).alias("takings"))
     )
     w = Window.partitionBy("feed", F.date_format("pickup_date", "yyyy-MM")).orderBy(F.col("takings").desc())
-    return daily.withColumn("rank_in_month", F.rank().over(w))
+    return daily.withColumn("rank_in_month", F.rank().over(w)).withColumn("takings", F.col("takings").cast("double"))
 
 
 def rolling_daily_rides(trips: DataFrame, days: int = 7) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 STORAGE_ROOT_CONF = "ridelake.storage.root"
 
@@ -101,13 +102,49 @@ def read_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     return spark.read.table(qualified_name)
 
 
+def set_property(spark: SparkSession, qualified_name: str, key: str, value: str) -> None:
+    """Note a property of a stored table."""
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {qualified_name} SET TBLPROPERTIES ('{key}' = '{text}')")
+
+
+def table_property(spark: SparkSession, qualified_name: str, key: str) -> str | None:
+    """A stored table's property; None if table or property are missing."""
+    if not spark.catalog.tableExists(qualified_name):
+        return None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified_name}").collect()}.get(key)
+
+
+def replace_partitions(df: DataFrame, qualified_name: str, storage: Storage, column: str, emptied: list[str]) -> None:
+    """Replace those partitions of a stored table that ``df`` has rows for, and empty the partitions ``emptied``.
+
+    The table is partitioned by ``column``, a text; its other partitions stay as they are.
+    """
+    spark = df.sparkSession
+    schema = spark.read.table(qualified_name).schema
+    writer = df.select(*schema.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(storage.location(qualified_name))
+    nothing = spark.createDataFrame([], StructType([field for field in schema if field.name != column]))
+    for value in emptied:
+        spark.sql(f"INSERT OVERWRITE {qualified_name} PARTITION ({column} = '{value}') SELECT * FROM {{nothing}}", nothing=nothing)
+    spark.catalog.recoverPartitions(qualified_name)
+
+
 def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
     """Run Spark SQL over stored tables and the given DataFrames.
 
-    Each keyword names a temporary view of its DataFrame. A view keeps the
-    plan it was given: filtering the DataFrame afterwards does not change
-    what the view returns.
+    Each keyword names its DataFrame within ``text``, in any case, and hides a
+    stored table of that name. Afterwards the name means what it meant before.
     """
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    views = {t.name.lower() for t in spark.catalog.listTables() if t.isTemporary}
+    hidden = {name: spark.table(name) for name in frames if name.lower() in views}
+    try:
+        for name, df in frames.items():
+            df.createOrReplaceTempView(name)
+        # The text is resolved here, so its result no longer needs the names.
+        return spark.sql(text)
+    finally:
+        for name in frames:
+            spark.catalog.dropTempView(name)
+        for name, df in hidden.items():
+            df.createOrReplaceTempView(name)
