@@ -155,7 +155,10 @@ def test_near_copies_share_a_class(docs, nothing, rows):
     assert minhash_dedup.near_duplicates(nothing).count() == 0
 
 
-def test_near_copies_are_found_in_large_families(spark):
+@pytest.mark.parametrize("pairs", [minhash_dedup.PAIRS, 500])
+def test_near_copies_are_found_in_large_families(spark, monkeypatch, pairs):
+    # With few pairs for a task, buckets are split.
+    monkeypatch.setattr(minhash_dedup, "PAIRS", pairs)
     # Made-up texts: an original with 1,000 edited copies that are less like each other, and
     # 200 texts of one template, 40 of which have a near copy.
     rng = random.Random(3)
