@@ -155,10 +155,11 @@ def test_near_copies_share_a_class(docs, nothing, rows):
     assert minhash_dedup.near_duplicates(nothing).count() == 0
 
 
-@pytest.mark.parametrize("pairs", [minhash_dedup.PAIRS, 500])
-def test_near_copies_are_found_in_large_families(spark, monkeypatch, pairs):
-    # With few pairs for a task, buckets are split.
+@pytest.mark.parametrize("pairs, units", [(minhash_dedup.PAIRS, 2000), (500, minhash_dedup.UNITS)])
+def test_near_copies_are_found_in_large_families(spark, monkeypatch, pairs, units):
+    # With few pairs for a bucket it is split; with few word runs for a task it is cut into tiles.
     monkeypatch.setattr(minhash_dedup, "PAIRS", pairs)
+    monkeypatch.setattr(minhash_dedup, "UNITS", units)
     # Made-up texts: an original with 1,000 edited copies that are less like each other, and
     # 200 texts of one template, 40 of which have a near copy.
     rng = random.Random(3)
