@@ -18,12 +18,22 @@ from ridelake.llm.source_mixing import mix_sources, mixed_documents
 from ridelake.llm.storage import kept_documents, written
 
 
+#: Rows sent to a Python worker at a time, and their size: they hold whole texts, some of them very long.
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the labelled languages.
 
     Texts without letters go, and those that no language's model shortens. If no
     document is labelled, every text with letters stays.
     """
+    _limit_batches(spark)
     trees = learn_languages(docs)
     found = identify_language(docs, trees)
     if trees is None:
@@ -38,6 +48,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _limit_batches(spark)
     return kept_documents(docs, near_duplicates(docs))
 
 
@@ -48,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``ids`` (token ids), ``n_pieces`` and ``round_trip`` (whether the ids decode to the text)."""
+    _limit_batches(spark)
     return encode_and_decode(docs, PieceTable.load())
 
 
