@@ -99,3 +99,28 @@ def test_storage_on_one_machine_is_refused_on_a_cluster():
     check_shared("yarn", "hdfs://data/spark-warehouse")
     with pytest.raises(ValueError, match="ridelake.storage.root"):
         check_shared("yarn", "file:/home/me/spark-warehouse")
+
+
+def test_blank_bases_are_missing(spark, tmp_path):
+    source = data_dir("sf0.01")
+    trips = spark.read.parquet(f"{source}/fhv_trips.parquet").withColumn("dispatching_base_num", F.lit("  "))
+    trips.write.parquet(f"{tmp_path}/fhv_trips.parquet")
+    spark.read.parquet(f"{source}/taxi_zones.parquet").write.parquet(f"{tmp_path}/taxi_zones.parquet")
+    assert {r[0] for r in jobs.fhv_silver(spark, str(tmp_path)).select("dispatching_base_num").collect()} == {None}
+
+
+def test_files_of_one_name_draw_their_own_samples(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in ("payment_types", "rate_codes"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = spark.read.parquet(f"{source}/yellow_trips.parquet").coalesce(1)
+    rows.write.parquet(f"{tmp_path}/first")
+    file = next((tmp_path / "first").glob("*.parquet"))
+    for part in ("a", "b"):
+        folder = tmp_path / "yellow_trips.parquet" / f"part={part}"
+        folder.mkdir(parents=True)
+        (folder / "0.parquet").write_bytes(file.read_bytes())
+    sample = jobs.stratified_sample(spark, str(tmp_path), fraction=0.3)
+    times = [r["count"] for r in sample.groupBy("trip_id").count().collect()]
+    # Copies drawn together would all come in pairs.
+    assert 1 in times
