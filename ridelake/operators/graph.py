@@ -1,4 +1,4 @@
-"""Stationary ranks of a weighted directed graph (PageRank with teleport).
+"""Stationary ranks (PageRank with teleport) and cheapest routes of a weighted directed graph.
 
 Ranks are a DataFrame of (node, rank) updated by joins and aggregations, so
 the graph never has to fit in one task. Lineage is cut every step by
@@ -24,7 +24,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (configured or f"{Storage.of(spark).root}/_checkpoints").rstrip("/")
 
 
-def _discard(spark: SparkSession, folder: str) -> None:
+def discard(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run has written."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -100,6 +100,48 @@ def pagerank(
         ranks = written.drop("r0")
         if moved <= tol:
             for finished in ("transitions", "nodes", f"ranks-{(step + 1) % 2}"):
-                _discard(spark, f"{work}/{finished}")
+                discard(spark, f"{work}/{finished}")
             return ranks.select("node", "rank")
     raise ArithmeticError(f"ranks still move by {moved} after {step + 1} steps; tol is too small for double precision")
+
+
+def cheapest_routes(edges: DataFrame) -> DataFrame:
+    """Least total cost from each node to every other that a chain of ``edges`` reaches.
+
+    ``edges`` has ``src``, ``dst`` and a positive whole ``cost``, and so has the
+    result. Each step extends the routes that the step before has found or improved
+    by one edge and keeps the cheapest of each pair, until none improves. Routes are
+    written to the checkpoint folder after every step, in two folders in turn; only
+    the last ones, which the result reads, stay there.
+    """
+    spark = edges.sparkSession
+    work = f"{checkpoint_dir(spark)}/routes-{uuid.uuid4().hex}"
+    single = edges.where("src != dst").groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+    single.write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
+    step = edges.select(F.col("src").alias("via"), "dst", F.col("cost").alias("more"))
+    routes = edges.withColumn("improved", F.lit(True))
+    turn = 0
+    while True:
+        longer = (
+            routes.where("improved")
+            .select("src", F.col("dst").alias("via"), "cost")
+            .join(step, "via")
+            .where("src != dst")
+            .select("src", "dst", (F.col("cost") + F.col("more")).alias("cost"), F.lit(None).cast("long").alias("before"))
+        )
+        best = (
+            routes.select("src", "dst", "cost", F.col("cost").alias("before"))
+            .unionByName(longer)
+            .groupBy("src", "dst")
+            .agg(F.min("cost").alias("cost"), F.max("before").alias("before"))
+        )
+        improved = F.col("before").isNull() | (F.col("cost") < F.col("before"))
+        path = f"{work}/routes-{turn}"
+        best.select("src", "dst", "cost", improved.alias("improved")).write.mode("overwrite").parquet(path)
+        routes = spark.read.parquet(path)
+        turn = 1 - turn
+        if routes.where("improved").isEmpty():
+            for finished in ("edges", f"routes-{turn}"):
+                discard(spark, f"{work}/{finished}")
+            return routes.drop("improved")

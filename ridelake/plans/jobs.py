@@ -19,15 +19,25 @@ from ridelake.functions.calendar import add_calendar, month_text
 from ridelake.functions.casting import normalize_base, to_int
 from ridelake.operators import sampling, sketches
 from ridelake.operators.filters import apply_rules
-from ridelake.operators.graph import checkpoint_dir, pagerank
+from ridelake.operators.graph import checkpoint_dir, discard, pagerank
 from ridelake.operators.models import fit_predict_classifier, fit_predict_regression, seasonal_median_forecast
-from ridelake.plans import aggregate, extract, incremental, movements, pipeline, quality, reports
+from ridelake.plans import aggregate, extract, incremental, movements, old_codes, pipeline, quality, reports, summaries
 from ridelake.plans.extract import to_bronze
 from ridelake.plans.transform import clean_rules, refine_trips
 from ridelake.streaming import feeds as feeds_stream
 from ridelake.plans.feeds import FHV, GREEN, YELLOW, FeedSpec
 from ridelake.plans.pipeline import FeedInputs
-from ridelake.sources.catalog import Storage, ensure_namespace, read_table, replace_table, sql, write_layer, write_table
+from ridelake.sources.catalog import (
+    Storage,
+    ensure_namespace,
+    read_table,
+    replace_table,
+    set_property,
+    sql,
+    table_property,
+    write_layer,
+    write_table,
+)
 from ridelake.sources.files import file_inventory, read_csv, read_path
 
 
@@ -98,6 +108,7 @@ def _transform(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     silver = FeedInputs(spark, folder).silver(spec)
     ensure_namespace(spark, storage, spec.silver_ns)
     replace_table(silver, spec.silver_name, storage)
+    set_property(spark, spec.silver_name, pipeline.SOURCE, folder)
     return read_table(spark, spec.silver_name)
 
 
@@ -745,6 +756,44 @@ def load_new_yellow_files(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.silver_rows(spark, YELLOW)
 
 
+def recover_old_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the trips of older files, which write their codes as letters, to the stored silver yellow table.
+
+    Returns the recovered trips. Those that the table holds already are not added
+    again. If the table does not come from this folder, it is published first.
+    """
+    inputs = FeedInputs(spark, folder)
+    if table_property(spark, YELLOW.silver_name, pipeline.SOURCE) != folder:
+        transform_yellow(spark, folder)
+    bronze = to_bronze(old_codes.translated(old_codes.lost_trips(inputs.raw_feed(YELLOW))), YELLOW)
+    recovered = refine_trips(bronze, inputs.lookups(YELLOW), YELLOW)
+    stored = read_table(spark, YELLOW.silver_name)
+    new = recovered.join(stored.select("trip_id"), "trip_id", "left_anti")
+    new.select(*stored.columns).write.insertInto(YELLOW.silver_name)
+    return recovered
+
+
+# -- stored summaries ---------------------------------------------------------------
+
+
+def publish_trip_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both taxi feeds summed up by date, hour, payment and rate, so that reports need not read single trips."""
+    write_layer(spark, Storage.of(spark), summaries.NAMESPACE, {"trip_mart": summaries.trip_mart(_trips(FeedInputs(spark, folder)))})
+    return read_table(spark, f"{summaries.NAMESPACE}.trip_mart")
+
+
+def publish_public_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Store yellow trips for the public, in groups large enough that nobody's trip can be singled out."""
+    inputs = FeedInputs(spark, folder)
+    # All levels build on these counts, so the feed is read once.
+    path = f"{checkpoint_dir(spark)}/hourly-flows-{uuid.uuid4().hex}"
+    summaries.hourly_flows(_zone_trips(inputs), inputs.zones()).write.parquet(path)
+    groups = summaries.public_groups(spark.read.parquet(path))
+    write_layer(spark, Storage.of(spark), summaries.NAMESPACE, {"public_trips": groups})
+    discard(spark, path)
+    return read_table(spark, f"{summaries.NAMESPACE}.public_trips")
+
+
 # -- taxis in time and place --------------------------------------------------------
 
 
@@ -774,3 +823,20 @@ def locate_green_trips(spark: SparkSession, folder: str) -> DataFrame:
 def link_double_records(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow trips recorded twice under different ids, as pairs of ids."""
     return movements.double_records(movements.positioned_records(FeedInputs(spark, folder).bronze(YELLOW)))
+
+
+def fastest_zone_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fastest way from each taxi zone to every other, changing zones where that beats the usual direct trip."""
+    inputs = FeedInputs(spark, folder)
+    trips = movements.timed_trips(
+        inputs.bronze(YELLOW), YELLOW, to_int(YELLOW.pickup_zone).alias("pu_zone"), to_int(YELLOW.dropoff_zone).alias("do_zone")
+    )
+    return movements.fastest_routes(trips, movements.known_zones(inputs.zones()))
+
+
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a zone's yellow or for-hire pickups changed for good."""
+    inputs = FeedInputs(spark, folder)
+    yellow = movements.pickups_by_file(inputs.bronze(YELLOW), YELLOW, to_int(YELLOW.pickup_zone))
+    fhv = movements.pickups_by_file(inputs.fhv_bronze(), FHV, F.col("PUlocationID"))
+    return movements.demand_shifts(yellow.unionByName(fhv))
