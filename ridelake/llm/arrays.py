@@ -8,7 +8,8 @@ than the limit makes a larger piece.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,23 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[0x41:0x5B] += 0x20
 
 
+def releasing(work: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``work`` on a task's batches, after which its Python worker gives freed memory back to the system.
+
+    Workers live on between tasks, and those of earlier stages would otherwise keep what their largest batch took.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        # Only glibc has this call.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts hold about ``limit`` bytes each."""
     return slices(batch, pc.binary_length(batch.column(text)), limit)

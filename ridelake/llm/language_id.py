@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ridelake.llm.arrays import pieces, utf8
+from ridelake.llm.arrays import pieces, releasing, utf8
 
 UNKNOWN = "und"
 SPACE = 0x20
@@ -190,7 +190,7 @@ def learn_languages(
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["language", "gram", "n"])
 
     counts = (
-        sample.mapInArrow(count, "language int, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
+        sample.mapInArrow(releasing(count), "language int, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     ).toArrow()
     if not counts.num_rows:
         return None
@@ -237,4 +237,4 @@ def identify_language(
                 )
 
     schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
-    return rows.mapInArrow(classify, schema)
+    return rows.mapInArrow(releasing(classify), schema)

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ridelake.llm.arrays import pieces, slices, utf8
+from ridelake.llm.arrays import pieces, releasing, slices, utf8
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -293,9 +293,9 @@ def encode_pieces(
     def beside_row(columns: str) -> StructType:
         return StructType([StructField("row", row), *StructType.fromDDL(columns).fields])
 
-    listed = texts.mapInArrow(list_units, beside_row("unit string, edges array<struct<ends: long, inner: long>>, units array<int>"))
+    listed = texts.mapInArrow(releasing(list_units), beside_row("unit string, edges array<struct<ends: long, inner: long>>, units array<int>"))
     folded = listed.select("row", "unit", "units", F.expr(BOUNDS).alias("bounds"))
-    return folded.mapInArrow(encode, beside_row("ids array<int>, decoded string" if decode else "ids array<int>"))
+    return folded.mapInArrow(releasing(encode), beside_row("ids array<int>, decoded string" if decode else "ids array<int>"))
 
 
 def _gathered(units: pa.ListArray, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -319,7 +319,7 @@ def decode_pieces(encoded: DataFrame, table: PieceTable, ids: str = "ids") -> Da
         for batch in batches:
             yield batch.append_column("decoded", numbers.value.decoded(batch.column(ids)))
 
-    return encoded.mapInArrow(decode, StructType(encoded.schema.fields[:]).add("decoded", "string"))
+    return encoded.mapInArrow(releasing(decode), StructType(encoded.schema.fields[:]).add("decoded", "string"))
 
 
 def encode_and_decode(docs: DataFrame, table: PieceTable, text: str = "text", key: str = "doc_id") -> DataFrame:
