@@ -8,6 +8,7 @@ from tests.helpers import data_dir
 
 STORING_JOBS = [
     "extract_fhv",
+    "extract_green",
 ]
 
 
