@@ -9,6 +9,7 @@ from tests.helpers import data_dir
 STORING_JOBS = [
     "extract_fhv",
     "extract_green",
+    "extract_lookups",
 ]
 
 
