@@ -10,6 +10,7 @@ STORING_JOBS = [
     "extract_fhv",
     "extract_green",
     "extract_lookups",
+    "extract_yellow",
 ]
 
 
