@@ -11,6 +11,7 @@ STORING_JOBS = [
     "extract_green",
     "extract_lookups",
     "extract_yellow",
+    "extract_zones",
 ]
 
 
