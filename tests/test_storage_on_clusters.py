@@ -12,6 +12,7 @@ STORING_JOBS = [
     "extract_lookups",
     "extract_yellow",
     "extract_zones",
+    "load_new_yellow_files",
 ]
 
 
