@@ -13,6 +13,7 @@ STORING_JOBS = [
     "extract_yellow",
     "extract_zones",
     "load_new_yellow_files",
+    "fhv_silver",
 ]
 
 
