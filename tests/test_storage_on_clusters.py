@@ -14,6 +14,7 @@ STORING_JOBS = [
     "extract_zones",
     "load_new_yellow_files",
     "fhv_silver",
+    "publish_silver_partitioned",
 ]
 
 
