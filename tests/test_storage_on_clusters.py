@@ -15,6 +15,7 @@ STORING_JOBS = [
     "load_new_yellow_files",
     "fhv_silver",
     "publish_silver_partitioned",
+    "publish_public_trips",
 ]
 
 
