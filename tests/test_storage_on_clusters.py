@@ -16,6 +16,7 @@ STORING_JOBS = [
     "fhv_silver",
     "publish_silver_partitioned",
     "publish_public_trips",
+    "publish_trip_mart",
 ]
 
 
