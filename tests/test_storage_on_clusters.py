@@ -17,6 +17,7 @@ STORING_JOBS = [
     "publish_silver_partitioned",
     "publish_public_trips",
     "publish_trip_mart",
+    "run_green_feed",
 ]
 
 
