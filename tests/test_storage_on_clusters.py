@@ -18,6 +18,7 @@ STORING_JOBS = [
     "publish_public_trips",
     "publish_trip_mart",
     "run_green_feed",
+    "recover_old_yellow_trips",
 ]
 
 
