@@ -19,6 +19,7 @@ STORING_JOBS = [
     "publish_trip_mart",
     "run_green_feed",
     "recover_old_yellow_trips",
+    "quarantine_bad_rows",
 ]
 
 
