@@ -20,6 +20,7 @@ STORING_JOBS = [
     "run_green_feed",
     "recover_old_yellow_trips",
     "quarantine_bad_rows",
+    "run_yellow_feed",
 ]
 
 
