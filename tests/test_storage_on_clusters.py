@@ -21,6 +21,7 @@ STORING_JOBS = [
     "recover_old_yellow_trips",
     "quarantine_bad_rows",
     "run_yellow_feed",
+    "scan_table_path",
 ]
 
 
