@@ -22,6 +22,7 @@ STORING_JOBS = [
     "quarantine_bad_rows",
     "run_yellow_feed",
     "scan_table_path",
+    "sql_on_stored_trips",
 ]
 
 
