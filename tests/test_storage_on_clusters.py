@@ -23,6 +23,7 @@ STORING_JOBS = [
     "run_yellow_feed",
     "scan_table_path",
     "sql_on_stored_trips",
+    "stream_dedupe_trips",
 ]
 
 
