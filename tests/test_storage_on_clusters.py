@@ -24,6 +24,7 @@ STORING_JOBS = [
     "scan_table_path",
     "sql_on_stored_trips",
     "stream_dedupe_trips",
+    "stream_fhv_base_counts",
 ]
 
 
