@@ -25,6 +25,7 @@ STORING_JOBS = [
     "sql_on_stored_trips",
     "stream_dedupe_trips",
     "stream_fhv_base_counts",
+    "stream_hourly_counts",
 ]
 
 
