@@ -26,6 +26,7 @@ STORING_JOBS = [
     "stream_dedupe_trips",
     "stream_fhv_base_counts",
     "stream_hourly_counts",
+    "stream_ingest_yellow",
 ]
 
 
