@@ -27,6 +27,7 @@ STORING_JOBS = [
     "stream_fhv_base_counts",
     "stream_hourly_counts",
     "stream_ingest_yellow",
+    "stream_zone_counts",
 ]
 
 
