@@ -15,21 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHED_FEATURES = 256
+#: Trees keep every feature of a row in memory, zeros too: 3 to 4 kB for a yellow trip.
+ROWS_PER_TASK = 25_000
 
 
 def fit_predict_regression(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str, seed: int = 7) -> DataFrame:
     """Gradient-boosted trees on numeric and one-hot features; adds ``prediction``.
 
     The values of ``categorical`` columns are listed on the driver, so they must
-    be codes, not free text.
+    be codes, not free text. Training rows are spread over as many tasks as they
+    need, however few files they come from.
     """
     index, vectors = [f"{c}_idx" for c in categorical], [f"{c}_vec" for c in categorical]
     indexer = StringIndexer(inputCols=categorical, outputCols=index, handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=index, outputCols=vectors, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + vectors, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=20, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
-    return model.transform(test)
+    features = Pipeline(stages=[indexer, encoder, assembler]).fit(train)
+    model = gbt.fit(spread(features.transform(train).select("features", label)))
+    return model.transform(features.transform(test))
+
+
+def spread(rows: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` in tasks of about ``per_task`` rows at most; as they are if one task may hold them all."""
+    tasks = -(-rows.count() // per_task)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism)) if tasks > 1 else rows
 
 
 def fit_predict_classifier(train: DataFrame, test: DataFrame, numeric: list[str], categorical: list[str], label: str) -> DataFrame:

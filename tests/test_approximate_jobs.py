@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from ridelake.plans import jobs
 from ridelake.plans.statements import assemble
 from tests.helpers import data_dir, duck_rows
@@ -144,3 +146,12 @@ def test_demand_forecast_beats_last_week(spark):
     actual = np.array([counts.get((b, h), 0) for b, h in zip(got.borough, got.hour_start)])
     assert (got.actual.to_numpy() == actual).all()
     assert np.abs(got.predicted - got.actual).mean() <= np.abs(naive - actual).mean()
+
+
+def test_training_rows_of_one_file_are_spread_over_tasks(spark):
+    from ridelake.operators.models import spread
+
+    rows = spark.range(0, 1000, numPartitions=1)
+    sizes = [r["count"] for r in spread(rows, 10).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 20
+    assert spread(rows, 1000) is rows
