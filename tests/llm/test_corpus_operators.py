@@ -291,6 +291,39 @@ def test_scores_match_counts(docs, rows, frequent):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+@pytest.mark.parametrize("frequent", [2.5e-7, 0.001, 0.01, 1])
+def test_scores_count_every_run_of_words(docs, rows, frequent):
+    tokens = {i: [None, *words_of(lower(text)), None] for i, text, *_ in rows}
+    runs = Counter(
+        tuple(own[end - length : end])
+        for i, own in tokens.items()
+        if i % 4 != 1
+        for length in (1, 2, 3)
+        for end in range(max(length, 2), len(own) + 1)
+    )
+    followers = Counter(run[:-1] for run in runs)
+    model = lm_scoring.learn_model(docs.where("doc_id % 4 != 1"), frequent=frequent)
+
+    def chance(run):
+        if len(run) == 1:
+            return (runs[run] - model.discount if runs[run] else model.discount * model.distinct) / model.tokens
+        history, shorter = run[:-1], chance(run[1:])
+        if not followers[history]:
+            return shorter
+        return (max(runs[run] - model.discount, 0) + model.discount * followers[history] * shorter) / runs[history]
+
+    found = by_id(lm_scoring.score_texts(docs, model))
+    for i, own in tokens.items():
+        score = sum(math.log10(chance(tuple(own[max(end - 3, 0) : end]))) for end in range(2, len(own) + 1))
+        assert math.isclose(found[i]["score"], score, rel_tol=1e-9, abs_tol=1e-6), i
+
+
+def test_a_model_of_no_texts_scores_texts(docs, nothing, rows):
+    model = lm_scoring.learn_model(nothing)
+    assert all(r["score"] < 0 for r in by_id(lm_scoring.score_texts(docs, model)).values())
+    assert lm_scoring.score_texts(nothing, model).count() == 0
+
+
 def test_arcs_of_a_state_add_up_to_one(docs):
     import numpy as np
 
