@@ -16,7 +16,7 @@ from ridelake.llm.exact_dedup import exact_duplicates
 from ridelake.llm.language_id import identify_language, learn_languages
 from ridelake.llm.license_scan import scan_licenses
 from ridelake.llm.sharding import shard_of, shuffle_into_shards, write_shards
-from ridelake.llm.storage import kept_documents
+from ridelake.llm.storage import checkpoint_folder, kept_documents
 from ridelake.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row string"
@@ -318,6 +318,37 @@ def test_scores_count_every_run_of_words(docs, rows, frequent):
         assert math.isclose(found[i]["score"], score, rel_tol=1e-9, abs_tol=1e-6), i
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_do_not_depend_on_slices(docs, order):
+    learned = F.col("doc_id") % 4 != 1
+    whole = by_id(lm_scoring.score_texts(docs, lm_scoring.learn_model(docs.where(learned), order=order)))
+    # Many words occur more than 40 times, so their states are dealt over several slices.
+    sliced = lm_scoring.learn_model(docs.where(learned), order=order, slice_tokens=40)
+    for found in (lm_scoring.score_texts(docs, sliced), lm_scoring.score_texts(docs, sliced, learned=learned)):
+        found = by_id(found)
+        assert found.keys() == whole.keys()
+        assert all(math.isclose(found[i]["score"], whole[i]["score"], rel_tol=1e-9, abs_tol=1e-6) for i in whole)
+
+
+def test_scoring_takes_little_disk(spark):
+    """Shuffled and stored files stay below four times the texts, though most runs of three words occur once."""
+    rng = random.Random(3)
+    words = [invented(rng, "en", 1) + str(i) for i in range(20000)]
+    weights = [1 / (i + 3) for i in range(len(words))]
+    texts = [(i, " ".join(rng.choices(words, weights, k=200))) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def disk():
+        folders = [f.getPath() for f in manager.localDirs()] + [spark.sparkContext.getCheckpointDir().removeprefix("file:")]
+        return sum(os.path.getsize(os.path.join(at, name)) for f in folders for at, _, names in os.walk(f) for name in names)
+
+    checkpoint_folder(spark)
+    before = disk()
+    assert lm_scoring.score_texts(docs, lm_scoring.learn_model(docs)).count() == len(texts)
+    assert disk() - before < 4 * sum(len(text) for _, text in texts)
+
+
 def test_a_model_of_no_texts_scores_texts(docs, nothing, rows):
     model = lm_scoring.learn_model(nothing)
     assert all(r["score"] < 0 for r in by_id(lm_scoring.score_texts(docs, model)).values())
