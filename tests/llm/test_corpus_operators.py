@@ -330,6 +330,24 @@ def test_scores_do_not_depend_on_slices(docs, order):
         assert all(math.isclose(found[i]["score"], whole[i]["score"], rel_tol=1e-9, abs_tol=1e-6) for i in whole)
 
 
+def test_slices_of_a_model_are_about_equally_large(spark):
+    """A task holds one slice in memory, so frequent words must not meet in the same one."""
+    rng = random.Random(5)
+    # Made-up words, some of which are about as frequent as a slice is large.
+    words, weights = [f"w{i}" for i in range(2000)], [1 / (i + 3) for i in range(2000)]
+    docs = spark.createDataFrame([(" ".join(rng.choices(words, weights, k=400)),) for _ in range(300)], "text string")
+    model = lm_scoring.learn_model(docs, slice_tokens=2000)
+    sizes = [r["n"] for r in model.steps.groupBy("slice").agg(F.sum("size").alias("n")).collect()]
+    assert sum(sizes) == model.tokens and max(sizes) < 2 * 2000
+
+
+def test_slices_are_read_one_after_the_other():
+    import pyarrow as pa
+
+    batches = [pa.record_batch({"slice": pa.array(own, pa.int32()), "at": own}) for own in ([0, 0, 1], [1], [1, 3], [4, 4])]
+    assert [t.column("at").to_pylist() for t in lm_scoring._by_slice(iter(batches))] == [[0, 0], [1, 1, 1], [3], [4, 4]]
+
+
 def test_scoring_takes_little_disk(spark):
     """Shuffled and stored files stay below four times the texts, though most runs of three words occur once."""
     rng = random.Random(3)
